@@ -8,12 +8,17 @@ Parameters keep the defaults the reports were written with.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.functions.timeutil import ntz_literal
-from orderflow.operators import lookups, reports
-from orderflow.session import use_utc
-from orderflow.sources.catalog import Tables
+from orderflow.operators import integrity, lookups, normalize, reports
+from orderflow.plans import tables as table_plans
+from orderflow.session import use_utc, work_path
+from orderflow.sources.catalog import Tables, read_table
+
+log = logging.getLogger(__name__)
 
 # The reports' date range: all of 2024, where the upper bound is midnight at the
 # start of 31 December, so later orders that day are outside it.
@@ -110,3 +115,107 @@ def orders_between(spark: SparkSession, tables_dir: str, lo: str = RANGE_LO,
                    hi: str = RANGE_HI) -> DataFrame:
     t = _tables(spark, tables_dir)
     return lookups.orders_between(t.shop_orders, ntz_literal(lo), ntz_literal(hi))
+
+
+# Integrity -------------------------------------------------------------------
+
+def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return integrity.primary_key_violations(t.shop_users, t.shop_products, t.shop_orders)
+
+
+def unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return integrity.unique_violations(t.shop_users, t.shop_products)
+
+
+def orphan_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return integrity.orphan_orders(t.shop_orders, t.shop_users, t.shop_products)
+
+
+def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return integrity.integrity_summary(t.shop_users, t.shop_products, t.shop_orders)
+
+
+def checked_append_orders(spark: SparkSession, tables_dir: str,
+                          target_path: str | None = None) -> DataFrame:
+    """Append shop_orders as one checked batch to an orders table (new and empty by default)."""
+    t = _tables(spark, tables_dir)
+    if target_path is None:
+        target_path = work_path(spark, "orders")
+        table_plans.create_table(spark, target_path, "shop_orders")
+    result, violations = table_plans.checked_append_orders(
+        t.shop_orders, target_path, t.shop_users, t.shop_products)
+    log.info("checked append to %s: violations %s", target_path, violations)
+    return result
+
+
+def append_orders_quarantine(spark: SparkSession, tables_dir: str,
+                             out_dir: str | None = None) -> DataFrame:
+    """Append the valid distinct shop_orders rows and quarantine the others with a reason."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or work_path(spark, "orders-quarantine")
+    return table_plans.append_with_quarantine(
+        t.shop_orders, f"{out_dir}/orders", f"{out_dir}/quarantine", t.shop_users, t.shop_products)
+
+
+# Normalization of the flat order table ---------------------------------------
+
+def normalize_flat_orders(spark: SparkSession, tables_dir: str,
+                          out_dir: str | None = None) -> DataFrame:
+    """Write users, products, orders and price conflicts; return the normalized orders."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or work_path(spark, "normalized")
+    return table_plans.normalize_flat_orders(t.flat_orders, out_dir)["orders"]
+
+
+def flat_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.flat_customers(_tables(spark, tables_dir).flat_orders)
+
+
+def flat_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.flat_products(_tables(spark, tables_dir).flat_orders)
+
+
+def flat_price_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.price_conflicts(_tables(spark, tables_dir).flat_orders)
+
+
+def flat_order_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.order_duplicates(_tables(spark, tables_dir).flat_orders)
+
+
+def flat_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return normalize.price_history(_tables(spark, tables_dir).flat_orders)
+
+
+def _working_copy(spark: SparkSession, tables_dir: str, name: str, target: str | None) -> str:
+    """The table to append to; by default a fresh copy, so the source stays untouched."""
+    if target is None:
+        target = work_path(spark, name)
+        read_table(spark, tables_dir, name).write.mode("errorifexists").parquet(target)
+    return target
+
+
+def append_new_customers(spark: SparkSession, tables_dir: str,
+                         users_path: str | None = None) -> DataFrame:
+    """Key the flat table's unknown customer names after the largest user_id and append them."""
+    t = _tables(spark, tables_dir)
+    users_path = _working_copy(spark, tables_dir, "shop_users", users_path)
+    users = table_plans.read_back(spark, users_path, "shop_users")
+    start = normalize.max_key(users, "user_id") + 1
+    fresh = normalize.new_customers(t.flat_orders, users)
+    return table_plans.append_new_rows(fresh, users_path, "shop_users", "user_id", start)
+
+
+def append_new_products(spark: SparkSession, tables_dir: str,
+                        products_path: str | None = None) -> DataFrame:
+    """Key the flat table's unknown product names after the largest product_id and append them."""
+    t = _tables(spark, tables_dir)
+    products_path = _working_copy(spark, tables_dir, "shop_products", products_path)
+    products = table_plans.read_back(spark, products_path, "shop_products")
+    start = normalize.max_key(products, "product_id") + 1
+    fresh = normalize.new_products(t.flat_orders, products)
+    return table_plans.append_new_rows(fresh, products_path, "shop_products", "product_id", start)

@@ -1,0 +1 @@
+"""Jobs with side effects: they write tables and read back what they wrote."""
