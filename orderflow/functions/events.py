@@ -21,7 +21,7 @@ _NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\
 
 def _field_kind(payload: Column, field: str) -> Column:
     """Type name of a top-level field: NULL when absent, 'VOID' for JSON null."""
-    return F.schema_of_variant(F.variant_get(payload, f"$.{field}"))
+    return F.schema_of_variant(F.variant_get(payload, f"$.{field}", "variant"))
 
 
 def _get(payload: Column, field: str, type_name: str) -> Column:

@@ -12,11 +12,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.functions.timeutil import ntz_literal
-from orderflow.operators import integrity, lookups, normalize, reports
+from orderflow.functions.timeutil import ntz_literal, utc_literal
+from orderflow.operators import events, integrity, lookups, normalize, reports
 from orderflow.plans import tables as table_plans
 from orderflow.session import use_utc, work_path
-from orderflow.sources.catalog import Tables, read_table
+from orderflow.sources.catalog import Tables, read_table, table_path
+from orderflow.sources.topic import read_topic
 
 log = logging.getLogger(__name__)
 
@@ -219,3 +220,60 @@ def append_new_products(spark: SparkSession, tables_dir: str,
     start = normalize.max_key(products, "product_id") + 1
     fresh = normalize.new_products(t.flat_orders, products)
     return table_plans.append_new_rows(fresh, products_path, "shop_products", "product_id", start)
+
+
+# Event topic -----------------------------------------------------------------
+
+def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_topic(spark, table_path(tables_dir, "event_messages"))
+
+
+def decode_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.decode_events(_records(spark, tables_dir))
+
+
+def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.event_rejects(_records(spark, tables_dir))
+
+
+def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.late_events(_records(spark, tables_dir))
+
+
+def duplicate_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.duplicate_messages(_records(spark, tables_dir))
+
+
+def top_event_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return events.top_event_users(_records(spark, tables_dir), k)
+
+
+def approx_top_event_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.heavy_event_users(_records(spark, tables_dir), 0.01)
+
+
+def event_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.event_activity(_records(spark, tables_dir))
+
+
+def search_events(spark: SparkSession, tables_dir: str, term: str = "error", user_id=None,
+                  event_type=None, time_from=None, time_to=None) -> DataFrame:
+    return events.search_events(
+        _records(spark, tables_dir), term, user_id, event_type,
+        None if time_from is None else utc_literal(time_from),
+        None if time_to is None else utc_literal(time_to))
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.daily_active_users(_records(spark, tables_dir))
+
+
+def approx_event_lateness_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.lateness_quantiles(_records(spark, tables_dir))
+
+
+def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    totals = reports.customer_totals(t.shop_orders, t.shop_users, t.shop_products)
+    return events.spend_quantiles(totals)
