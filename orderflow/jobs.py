@@ -13,7 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.functions.timeutil import ntz_literal, utc_literal
-from orderflow.operators import events, integrity, lookups, normalize, reports
+from orderflow.operators import (activity, documents, events, integrity, logs, lookups, normalize,
+                                 reports)
 from orderflow.plans import tables as table_plans
 from orderflow.session import use_utc, work_path
 from orderflow.sources.catalog import Tables, read_table, table_path
@@ -277,3 +278,71 @@ def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     t = _tables(spark, tables_dir)
     totals = reports.customer_totals(t.shop_orders, t.shop_users, t.shop_products)
     return events.spend_quantiles(totals)
+
+
+def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Sessions over the decoded events (batch form; the stream form indexes first)."""
+    return events.sessions(events.decode_events(_records(spark, tables_dir)), gap_minutes)
+
+
+def events_with_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return events.with_users(events.decode_events(_records(spark, tables_dir)), t.shop_users)
+
+
+def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return activity.user_activity(t.shop_users, t.shop_orders, t.shop_products,
+                                  _records(spark, tables_dir), t.app_logs)
+
+
+# Application logs ------------------------------------------------------------
+
+def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.level_counts(_tables(spark, tables_dir).app_logs)
+
+
+def search_logs(spark: SparkSession, tables_dir: str, term: str = "fallo", level=None,
+                time_from=None, time_to=None) -> DataFrame:
+    return logs.search_logs(
+        _tables(spark, tables_dir).app_logs, term, level,
+        None if time_from is None else utc_literal(time_from),
+        None if time_to is None else utc_literal(time_to))
+
+
+def top_error_users(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return logs.top_error_users(_tables(spark, tables_dir).app_logs, k)
+
+
+def repeated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return logs.repeated_logs(_tables(spark, tables_dir).app_logs)
+
+
+# Transformed-users collection ------------------------------------------------
+
+def transform_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict transform: fails before producing anything when a name or email is NULL."""
+    return documents.transform_users(_tables(spark, tables_dir).shop_users, on_null="fail")
+
+
+def transform_users_keep_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.transform_users(_tables(spark, tables_dir).shop_users, on_null="keep")
+
+
+def transform_users_repeatable(spark: SparkSession, tables_dir: str,
+                               run_id: str = "20240101000000") -> DataFrame:
+    return documents.transform_users(_tables(spark, tables_dir).shop_users, on_null="keep",
+                                     run_id=run_id)
+
+
+def latest_user_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.latest_documents(_tables(spark, tables_dir).users_transformed)
+
+
+def stale_user_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return documents.stale_documents(t.users_transformed, t.shop_users)
+
+
+def user_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return documents.document_duplicates(_tables(spark, tables_dir).users_transformed)
