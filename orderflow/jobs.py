@@ -8,17 +8,22 @@ Parameters keep the defaults the reports were written with.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderflow.functions.timeutil import ntz_literal, utc_literal
+from orderflow.functions.timeutil import ntz_literal, run_label, utc_literal
 from orderflow.operators import (activity, documents, events, integrity, logs, lookups, normalize,
                                  reports)
+from orderflow.plans import layout, publishing, snapshots, user_load
 from orderflow.plans import tables as table_plans
 from orderflow.session import use_utc, work_path
-from orderflow.sources.catalog import Tables, read_table, table_path
-from orderflow.sources.topic import read_topic
+from orderflow.sources import relational
+from orderflow.sources.catalog import Tables, read_optional, read_table, table_path
+from orderflow.sources.topic import read_topic, read_topic_stream
+from orderflow.streaming import ingest
 
 log = logging.getLogger(__name__)
 
@@ -346,3 +351,225 @@ def stale_user_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.document_duplicates(_tables(spark, tables_dir).users_transformed)
+
+
+# Streams over the event topic -------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str, base: str | None) -> tuple[str, str]:
+    base = base or work_path(spark, name)
+    return f"{base}/data", f"{base}/checkpoint"
+
+
+def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    use_utc(spark)
+    return read_topic_stream(spark, table_path(tables_dir, "event_messages"))
+
+
+def ingest_event_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Index every valid event of the topic (read as a stream) and set rejects apart."""
+    data, checkpoint = _stream_dirs(spark, "event-index", base_dir)
+    ingest.run_to_end(ingest.start_ingest(_record_stream(spark, tables_dir), data, checkpoint))
+    return ingest.read_index(spark, data).select(*ingest.INDEX_COLUMNS)
+
+
+def ingest_counts(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Totals per topic partition after the whole topic was consumed as a stream."""
+    data, checkpoint = _stream_dirs(spark, "ingest-counts", base_dir)
+    ingest.run_to_end(ingest.start_counts(_record_stream(spark, tables_dir), data, checkpoint))
+    return spark.read.parquet(data).select("partition", "received", "indexed", "rejected",
+                                           "min_offset", "max_offset")
+
+
+def dedupe_event_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    data, checkpoint = _stream_dirs(spark, "event-dedupe", base_dir)
+    ingest.run_to_end(ingest.start_dedupe(_record_stream(spark, tables_dir), data, checkpoint))
+    return spark.read.parquet(data)
+
+
+def events_with_users(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    data, checkpoint = _stream_dirs(spark, "events-with-users", base_dir)
+    users = _tables(spark, tables_dir).shop_users
+    ingest.run_to_end(ingest.start_enrich(_record_stream(spark, tables_dir), users, data, checkpoint))
+    return spark.read.parquet(data)
+
+
+def event_activity_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    """Hourly counts by type as the live stream emits them (closed hours only)."""
+    data, checkpoint = _stream_dirs(spark, "event-activity", base_dir)
+    ingest.run_to_end(ingest.start_hourly_activity(_record_stream(spark, tables_dir), data, checkpoint))
+    return spark.read.parquet(data)
+
+
+def user_sessions_from_stream(spark: SparkSession, tables_dir: str, gap_minutes: int = 30,
+                              base_dir: str | None = None) -> DataFrame:
+    """Index the topic as a stream, then sessionize every indexed event, however late."""
+    data, checkpoint = _stream_dirs(spark, "session-index", base_dir)
+    ingest.run_to_end(ingest.start_ingest(_record_stream(spark, tables_dir), data, checkpoint))
+    return events.sessions(ingest.read_index(spark, data), gap_minutes)
+
+
+# Extract, layout and audit ----------------------------------------------------
+
+def extract_table(spark: SparkSession, tables_dir: str, table: str = "shop_orders") -> DataFrame:
+    """A whole relational table, every row and column, read in parallel with its declared schema."""
+    use_utc(spark)
+    return relational.extract_files(spark, table_path(tables_dir, table), table)
+
+
+def write_clustered_orders(spark: SparkSession, tables_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Rewrite the three tables clustered for lookups; return the orders read back."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or work_path(spark, "clustered")
+    paths = layout.write_clustered(t.shop_orders, t.shop_users, t.shop_products, out_dir)
+    return spark.read.parquet(paths["orders"]).select(
+        "order_id", "user_id", "product_id", "order_date", "order_day")
+
+
+def audit_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Files each of the four indexed lookups must read in a freshly clustered layout."""
+    t = _tables(spark, tables_dir)
+    out_dir = out_dir or work_path(spark, "clustered")
+    paths = layout.write_clustered(t.shop_orders, t.shop_users, t.shop_products, out_dir)
+    users, products = t.shop_users, t.shop_products
+    return layout.audit_layout(
+        spark, paths,
+        lookups.first_value(users, "name", "user_id", 1),
+        lookups.first_value(products, "product_name", "product_id", 1),
+        lookups.first_value(users, "email", "user_id", 1),
+        dt.date.fromisoformat(RANGE_LO[:10]), dt.date.fromisoformat(RANGE_HI[:10]))
+
+
+# Snapshots and the hourly load --------------------------------------------------
+
+RUN_TIME = "2024-07-01T03:00:00+00:00"
+RELATIONAL = ("shop_users", "shop_products", "shop_orders")
+COLLECTIONS = ("users_transformed", "app_logs")
+
+
+def _sources(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
+    return {n: read_optional(spark, tables_dir, n) for n in names}
+
+
+def snapshot_tables(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
+                    root: str | None = None) -> DataFrame:
+    """Copy, verify and label the three relational tables; return the manifest."""
+    use_utc(spark)
+    root = root or work_path(spark, "snapshots")
+    return snapshots.take_snapshot(spark, _sources(spark, tables_dir, RELATIONAL), root,
+                                   run_label(run_time))
+
+
+def snapshot_collections(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
+                         root: str | None = None) -> DataFrame:
+    """Copy, verify and label the two document collections (missing ones count as empty)."""
+    use_utc(spark)
+    root = root or work_path(spark, "snapshots")
+    return snapshots.take_snapshot(spark, _sources(spark, tables_dir, COLLECTIONS), root,
+                                   run_label(run_time))
+
+
+def verify_snapshot(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
+                    root: str | None = None) -> DataFrame:
+    """Compare a stored snapshot with its sources, row for row.
+
+    With no ``root``, first takes the snapshot of the five stores into a fresh folder.
+    """
+    use_utc(spark)
+    label = run_label(run_time)
+    names = RELATIONAL + COLLECTIONS
+    if root is None:
+        root = work_path(spark, "snapshots")
+        snapshots.take_snapshot(spark, _sources(spark, tables_dir, names), root, label)
+    parts = [snapshots.compare_tables(read_optional(spark, tables_dir, n),
+                                      snapshots.read_snapshot(spark, root, label, n), n)
+             for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def run_user_etl(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
+                 collection_path: str | None = None, on_null: str = "keep") -> DataFrame:
+    """Extract all users, transform them and append the documents; return this run's documents.
+
+    By default the collection is a fresh copy of ``users_transformed``.
+    """
+    t = _tables(spark, tables_dir)
+    if collection_path is None:
+        collection_path = work_path(spark, "users_transformed")
+        user_load.seed_collection(read_optional(spark, tables_dir, "users_transformed"),
+                                  collection_path)
+    return user_load.append_user_documents(t.shop_users, collection_path, run_time, on_null)
+
+
+def snapshot_then_etl(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
+                      root: str | None = None, collection_path: str | None = None) -> DataFrame:
+    """Snapshot tables, then collections, and load users only when both verified.
+
+    Both snapshots share the run's label. A retry of the same label reuses the
+    completed snapshots and reruns the load, which replaces that run's documents.
+    """
+    use_utc(spark)
+    label = run_label(run_time)
+    root = root or work_path(spark, "snapshots")
+    report = []
+    ok = True
+    for step, names in (("snapshot_tables", RELATIONAL), ("snapshot_collections", COLLECTIONS)):
+        try:
+            manifest = snapshots.completed_manifest(spark, root, label, step)
+            if manifest is None:
+                manifest = snapshots.take_snapshot(spark, _sources(spark, tables_dir, names), root,
+                                                   label, step)
+            for r in manifest.collect():
+                report.append((step, r["table_name"], int(r["row_count"]),
+                               "ok" if r["verified"] else "failed"))
+                ok = ok and bool(r["verified"])
+        except (snapshots.SnapshotNotVerifiedError, snapshots.SnapshotExistsError) as err:
+            log.error("%s failed: %s", step, err)
+            report.extend((step, n, 0, "failed") for n in names)
+            ok = False
+    if ok:
+        docs = run_user_etl(spark, tables_dir, run_time, collection_path)
+        report.append(("user_etl", "users_transformed", docs.count(), "ok"))
+    else:
+        report.append(("user_etl", "users_transformed", 0, "skipped"))
+    return spark.createDataFrame(report, "step string, table_name string, rows bigint, status string")
+
+
+def upsert_users_transformed(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
+                             out_path: str | None = None) -> DataFrame:
+    """Merge current users into the collection, one document per user, with the action taken."""
+    t = _tables(spark, tables_dir)
+    out_path = out_path or work_path(spark, "users_transformed_merged")
+    merged = documents.merge_documents(t.users_transformed, t.shop_users)
+    written = user_load.write_merged_collection(merged, out_path, run_time)
+    conflicts = written.where(F.col("action") == "conflict").count()
+    if conflicts:
+        log.warning("%d user ids have several distinct rows and were not merged", conflicts)
+    return written.select("user_id", "name", "email", "unique_code", "action")
+
+
+# Logs into the store, events onto the topic -------------------------------------
+
+INGEST_TIME = "2024-07-01T00:00:00+00:00"
+
+
+def ingest_logs(spark: SparkSession, tables_dir: str, run_time: str = INGEST_TIME,
+                store_path: str | None = None) -> DataFrame:
+    """Append app_logs to a log store partitioned by log_date; return the stored records."""
+    t = _tables(spark, tables_dir)
+    store_path = store_path or work_path(spark, "log-store")
+    stamped = logs.stamp_logs(t.app_logs, utc_literal(run_time))
+    stamped.write.mode("append").partitionBy("log_date").parquet(store_path)
+    return spark.read.parquet(store_path).select(*logs.LOG_COLUMNS, "log_date")
+
+
+def publish_events(spark: SparkSession, tables_dir: str, topic_path: str | None = None,
+                   topic: str = "user_events") -> DataFrame:
+    """Publish one JSON event per log document to a topic; return the messages parsed back."""
+    t = _tables(spark, tables_dir)
+    topic_path = topic_path or work_path(spark, "topic")
+    publishing.publish_logs_as_events(t.app_logs, topic_path, topic)
+    return publishing.read_back_published(spark, topic_path)
