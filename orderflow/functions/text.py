@@ -6,10 +6,15 @@ import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The Python helpers below travel to executors by value, so a job works even
+# where this package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # A word is a maximal run of Unicode letters, combining marks and digits.
 WORD_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 
@@ -48,6 +53,22 @@ def nfc(text: pd.Series) -> pd.Series:
     return text.map(lambda s: unicodedata.normalize("NFC", s) if isinstance(s, str) else s)
 
 
+def _fold(s):
+    if not isinstance(s, str):
+        return None
+    return " ".join(unicodedata.normalize("NFC", s).split()).casefold()
+
+
+@F.pandas_udf(T.StringType())
+def fold_name(text: pd.Series) -> pd.Series:
+    """Compose to NFC, trim, collapse inner white space to one space, then case-fold.
+
+    Case folding is full Unicode folding ('ß' and 'SS' both become 'ss'), which
+    Spark's ``lower`` does not do; NULL stays NULL.
+    """
+    return text.map(_fold)
+
+
 def _may_change_under_nfc() -> str:
     """A character class of everything NFC may rewrite or combine.
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timeutil import ntz_literal, run_label, utc_literal
-from orderflow.operators import (activity, documents, events, integrity, logs, lookups, normalize,
-                                 reports)
+from orderflow.operators import (activity, documents, events, integrity, level_model, linkage, logs,
+                                 lookups, normalize, reports, volume)
 from orderflow.plans import layout, publishing, snapshots, user_load
 from orderflow.plans import tables as table_plans
 from orderflow.session import use_utc, work_path
@@ -295,6 +295,13 @@ def events_with_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.with_users(events.decode_events(_records(spark, tables_dir)), t.shop_users)
 
 
+def event_volume_anomalies(spark: SparkSession, tables_dir: str, history_hours: int = 24,
+                           min_history: int = 12, threshold: float = 4.0) -> DataFrame:
+    """Hours whose event count per type departs from the preceding hours (spikes and drops)."""
+    return volume.volume_anomalies(_records(spark, tables_dir), history_hours, min_history,
+                                   threshold)
+
+
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return activity.user_activity(t.shop_users, t.shop_orders, t.shop_products,
@@ -323,6 +330,18 @@ def repeated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.repeated_logs(_tables(spark, tables_dir).app_logs)
 
 
+def log_level_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit a level model on the records with a canonical level and label every record."""
+    return level_model.label_logs(_tables(spark, tables_dir).app_logs)
+
+
+# Users -----------------------------------------------------------------------
+
+def link_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of user ids sharing a normalized e-mail or name, followed transitively."""
+    return linkage.link_user_records(_tables(spark, tables_dir).shop_users)
+
+
 # Transformed-users collection ------------------------------------------------
 
 def transform_users(spark: SparkSession, tables_dir: str) -> DataFrame:
