@@ -45,13 +45,18 @@ def order_details(orders: DataFrame, users: DataFrame, products: DataFrame) -> D
 
 def orders_in_range(orders: DataFrame, users: DataFrame, products: DataFrame,
                     lo, hi) -> DataFrame:
-    """Report 1: orders dated in [lo, hi] with customer and product names, oldest first."""
+    """Report 1: orders dated in [lo, hi] with customer and product names, oldest first.
+
+    An order whose user or product id matches several parent rows appears once
+    per match; names break the remaining ties so the order is fully defined.
+    """
     o = _orders(orders).where(F.col("order_date").between(lo, hi))
     u = users.select("user_id", F.col("name").alias("customer_name")).distinct()
     p = products.select("product_id", "product_name").distinct()
     return (o.join(u, "user_id").join(p, "product_id")
             .select("order_id", "customer_name", "product_name", "order_date")
-            .orderBy("order_date", "order_id"))
+            .orderBy("order_date", "order_id", F.col("customer_name").asc_nulls_last(),
+                     F.col("product_name").asc_nulls_last()))
 
 
 def spend_per_user(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -189,7 +194,7 @@ WITH o AS (SELECT DISTINCT order_id, user_id, product_id, order_date FROM shop_o
 SELECT o.order_id, u.name AS customer_name, p.product_name, o.order_date
 FROM o JOIN u ON o.user_id = u.user_id JOIN p ON o.product_id = p.product_id
 WHERE o.order_date BETWEEN TIMESTAMP '2024-01-01 00:00:00' AND TIMESTAMP '2024-12-31 00:00:00'
-ORDER BY o.order_date, o.order_id
+ORDER BY o.order_date, o.order_id, customer_name ASC NULLS LAST, p.product_name ASC NULLS LAST
 """
 
 ORDER_DETAILS_SQL = """
