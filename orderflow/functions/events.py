@@ -28,6 +28,36 @@ def _get(payload: Column, field: str, type_name: str) -> Column:
     return F.try_variant_get(payload, f"$.{field}", type_name)
 
 
+# A backslash escape inside a JSON string, and a string literal once escapes are gone.
+# (Simple character-class loops: Java's regex engine recurses on each repeat of
+# an alternation, which overflows the stack on long messages.)
+_ESCAPE = r"(?s)\\."
+_PLAIN_STRING = r'"[^"]*"'
+
+
+def _one_object(text: Column) -> Column:
+    """True when the text's first object closes at its last bracket.
+
+    Spark's JSON parsers stop after the first complete value and ignore what
+    follows, so '{"a": 1} {"a": 2}' would parse. With string literals removed
+    and only brackets kept, one object is a sequence whose nesting depth first
+    returns to zero at its last bracket. Flat objects ('{}') skip the scan.
+    """
+    no_strings = F.regexp_replace(F.regexp_replace(text, _ESCAPE, ""), _PLAIN_STRING, "")
+    brackets = F.regexp_replace(no_strings, r"[^\[\]{}]", "")
+    depth_scan = F.aggregate(
+        F.split(brackets, ""),
+        F.struct(F.lit(0).alias("d"), F.lit(-1).alias("closed"), F.lit(0).alias("i")),
+        lambda acc, c: F.struct(
+            (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)).alias("d"),
+            F.when((acc["closed"] < 0)
+                   & (acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1) == 0),
+                   acc["i"] + 1).otherwise(acc["closed"]).alias("closed"),
+            (acc["i"] + 1).alias("i")),
+        lambda acc: acc["closed"])
+    return (brackets == F.lit("{}")) | (depth_scan == F.length(brackets))
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Classify every topic record and decode the valid ones (one pass, no shuffle).
 
@@ -54,6 +84,7 @@ def decode_records(records: DataFrame) -> DataFrame:
         # The parser stops after the first complete value; anything but white
         # space after the closing brace means the text is not one object.
         .when(~F.col("_text").rlike(r"\}[ \t\r\n]*$"), F.lit("not_json"))
+        .when(~_one_object(F.col("_text")), F.lit("not_json"))
         .when(~F.schema_of_variant(p).startswith("OBJECT<"), F.lit("not_object"))
         .when(~ok_optional(uid_kind, uid_kind.isin(*_INTEGER_TYPES)), F.lit("bad_user_id"))
         .when(~ok_optional(type_kind, type_kind == F.lit("STRING")), F.lit("bad_event_type"))

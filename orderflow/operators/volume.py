@@ -2,12 +2,13 @@
 
 Each event type's hourly series (from ``event_activity``, the same counts the
 live stream's hourly sink emits) is completed with zero-count hours between its
-first and last hour, then every hour is compared with the mean of the
-``history_hours`` hours before it. The spread allows for counting noise: the
-larger of the history's variance and its mean (a Poisson count's variance
-equals its mean), and at least one event. An hour is a 'spike' or a 'drop'
-when it lies ``threshold`` spreads above or below the mean with at least
-``min_history`` hours of history.
+first and last hour, then every hour is compared with the ``history_hours``
+hours before it. The expectation is their median and the spread their
+interquartile range scaled to a standard deviation, so one earlier spike does
+not hide the next anomaly. The spread is at least the square root of the
+expectation (a Poisson count's standard deviation) and at least one event. An
+hour is a 'spike' or a 'drop' when it lies ``threshold`` spreads above or below
+the expectation with at least ``min_history`` hours of history.
 
 The windows run over per-type hourly rows, whose number is bounded by the time
 span covered (hours x types), never by the number of events.
@@ -46,11 +47,13 @@ def score_hours(counts: DataFrame, history_hours: int = 24, min_history: int = 1
     past = (Window.partitionBy("event_type").orderBy("window_start")
             .rowsBetween(-history_hours, -1))
     n = F.col("n_events").cast("double")
+    quartiles = F.percentile_approx(n, [0.25, 0.5, 0.75], 10_000).over(past)
     scored = (series
-              .withColumn("expected", F.avg(n).over(past))
-              .withColumn("_var", F.coalesce(F.var_samp(n).over(past), F.lit(0.0)))
+              .withColumn("_q", quartiles)
               .withColumn("_seen", F.count(F.lit(1)).over(past))
-              .withColumn("spread", F.sqrt(F.greatest("_var", "expected", F.lit(1.0))))
+              .withColumn("expected", F.col("_q")[1])
+              .withColumn("spread", F.greatest((F.col("_q")[2] - F.col("_q")[0]) / F.lit(1.349),
+                                               F.sqrt(F.col("expected")), F.lit(1.0)))
               .withColumn("score", (n - F.col("expected")) / F.col("spread")))
     status = (F.when(F.col("_seen") < min_history, F.lit(None))
               .when(F.col("score") >= threshold, F.lit("spike"))
