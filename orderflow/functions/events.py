@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.timeutil import epoch_seconds
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_NUMBER_PATTERN = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 
 
 def _field_kind(payload: Column, field: str) -> Column:
@@ -58,52 +56,81 @@ def _one_object(text: Column) -> Column:
     return (brackets == F.lit("{}")) | (depth_scan == F.length(brackets))
 
 
+def _checks(text: Column, payload: Column) -> dict[str, Column]:
+    """The validity rules as separate tests, in the order a reject reason reports them.
+
+    Each field's JSON type is read once (``coalesce`` to 'ABSENT' folds the
+    missing case into the same test).
+    """
+    def kind(field: str) -> Column:
+        return F.coalesce(_field_kind(payload, field), F.lit("ABSENT"))
+
+    optional = "ABSENT|VOID"
+    return {
+        "null_value": F.col("value").isNotNull(),
+        "invalid_utf8": F.is_valid_utf8(text),
+        "not_json": payload.isNotNull(),
+        # The parser stops after the first complete value, so the text must also
+        # open with '{' and close with the bracket that ends that first object.
+        "not_object": text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
+        & _one_object(text),
+        "bad_user_id": kind("user_id").rlike(rf"^({optional}|TINYINT|SMALLINT|INT|BIGINT)$"),
+        "bad_event_type": kind("event_type").rlike(rf"^({optional}|STRING)$"),
+        "bad_message": kind("message").rlike(rf"^({optional}|STRING)$"),
+        "bad_timestamp": kind("timestamp").rlike(
+            rf"^({optional}|TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"),
+    }
+
+
+def _parsed(records: DataFrame) -> DataFrame:
+    text = F.col("value").cast("string")
+    return (records.withColumn("_text", text)
+            .withColumn("payload", F.when(F.is_valid_utf8(F.col("_text")),
+                                          F.try_parse_json(F.col("_text")))))
+
+
+def _is_valid(checks: dict[str, Column]) -> Column:
+    out = None
+    for test in checks.values():
+        out = test if out is None else out & test
+    return F.coalesce(out, F.lit(False))
+
+
+def _reason(checks: dict[str, Column]) -> Column:
+    out = None
+    for name, test in checks.items():
+        out = F.when(~test, F.lit(name)) if out is None else out.when(~test, F.lit(name))
+    return out
+
+
+def _event_fields(payload: Column) -> list[Column]:
+    seconds_exact = _get(payload, "timestamp", "decimal(18,6)")
+    return [
+        _get(payload, "user_id", "bigint").alias("user_id"),
+        _get(payload, "event_type", "string").alias("event_type"),
+        _get(payload, "message", "string").alias("message"),
+        _get(payload, "timestamp", "double").alias("event_seconds"),
+        F.timestamp_micros((seconds_exact * F.lit(1_000_000)).cast("bigint")).alias("event_time"),
+    ]
+
+
 def decode_records(records: DataFrame) -> DataFrame:
     """Classify every topic record and decode the valid ones (one pass, no shuffle).
 
-    Adds ``valid``, ``reason`` (NULL when valid), ``user_id``, ``event_type``,
-    ``message``, ``event_seconds``, ``event_time``, ``broker_time`` and ``payload``.
+    Adds ``valid``, ``reason`` (NULL when valid; only worked out for rejects),
+    ``user_id``, ``event_type``, ``message``, ``event_seconds``, ``event_time``
+    (all NULL for rejects), ``broker_time`` and ``payload``.
     """
-    value = F.col("value")
-    text = value.cast("string")
-    payload = F.when(F.is_valid_utf8(text), F.try_parse_json(text))
-    df = records.withColumn("_text", text).withColumn("payload", payload)
-    p = F.col("payload")
-    uid_kind = _field_kind(p, "user_id")
-    type_kind = _field_kind(p, "event_type")
-    msg_kind = _field_kind(p, "message")
-    ts_kind = _field_kind(p, "timestamp")
-
-    def ok_optional(kind: Column, allowed: Column) -> Column:
-        return kind.isNull() | (kind == F.lit("VOID")) | allowed
-
-    reason = (
-        F.when(value.isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(F.col("_text")), F.lit("invalid_utf8"))
-        .when(p.isNull(), F.lit("not_json"))
-        # The parser stops after the first complete value; anything but white
-        # space after the closing brace means the text is not one object.
-        .when(~F.col("_text").rlike(r"\}[ \t\r\n]*$"), F.lit("not_json"))
-        .when(~_one_object(F.col("_text")), F.lit("not_json"))
-        .when(~F.schema_of_variant(p).startswith("OBJECT<"), F.lit("not_object"))
-        .when(~ok_optional(uid_kind, uid_kind.isin(*_INTEGER_TYPES)), F.lit("bad_user_id"))
-        .when(~ok_optional(type_kind, type_kind == F.lit("STRING")), F.lit("bad_event_type"))
-        .when(~ok_optional(msg_kind, msg_kind == F.lit("STRING")), F.lit("bad_message"))
-        .when(~ok_optional(ts_kind, ts_kind.rlike(_NUMBER_PATTERN)), F.lit("bad_timestamp"))
-    )
-    seconds_exact = _get(p, "timestamp", "decimal(18,6)")
-    event_time = F.timestamp_micros((seconds_exact * F.lit(1_000_000)).cast("bigint"))
-    return (
-        df.withColumn("reason", reason)
-        .withColumn("valid", F.col("reason").isNull())
-        .withColumn("user_id", F.when(F.col("valid"), _get(p, "user_id", "bigint")))
-        .withColumn("event_type", F.when(F.col("valid"), _get(p, "event_type", "string")))
-        .withColumn("message", F.when(F.col("valid"), _get(p, "message", "string")))
-        .withColumn("event_seconds", F.when(F.col("valid"), _get(p, "timestamp", "double")))
-        .withColumn("event_time", F.when(F.col("valid"), event_time))
-        .withColumn("broker_time", F.col("timestamp"))
-        .drop("_text")
-    )
+    df = _parsed(records)
+    checks = _checks(F.col("_text"), F.col("payload"))
+    df = df.withColumn("valid", _is_valid(checks))
+    fields = [F.when(F.col("valid"), c) for c in _event_fields(F.col("payload"))]
+    names = ["user_id", "event_type", "message", "event_seconds", "event_time"]
+    return df.select(
+        *[c for c in records.columns], "payload", "valid",
+        F.when(~F.col("valid"), _reason(checks)).alias("reason"),
+        *[f.alias(n) for f, n in zip(fields, names)],
+        F.col("timestamp").alias("broker_time"))
 
 
 EVENT_COLUMNS = ["partition", "offset", "user_id", "event_type", "message",
@@ -112,14 +139,47 @@ EVENT_COLUMNS = ["partition", "offset", "user_id", "event_type", "message",
 REJECT_COLUMNS = ["partition", "offset", "broker_time", "value", "reason"]
 
 
+def _keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, decided after any repartition below.
+
+    Written as a generator (each row yields one copy of itself or none) rather
+    than a filter: Catalyst pushes filters down through a repartition into the
+    scan, which would put the whole decode back into the few scan tasks of a
+    small topic; a generator stays where it is written.
+    """
+    marked = df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep"))
+    return marked.drop("_keep")
+
+
+def valid_records(records: DataFrame) -> DataFrame:
+    """The raw records that are valid events, with their parsed ``payload``.
+
+    The validity test runs once; callers read fields from ``payload`` with
+    ``event_fields`` and need no per-field re-check.
+    """
+    df = _parsed(records)
+    return _keep_where(df, _is_valid(_checks(F.col("_text"), F.col("payload")))).drop("_text")
+
+
+def event_fields(payload: Column | None = None) -> list[Column]:
+    """user_id, event_type, message, event_seconds and event_time read from a valid payload."""
+    return _event_fields(F.col("payload") if payload is None else payload)
+
+
 def valid_events(records: DataFrame) -> DataFrame:
     """Typed events of the valid records, retries included."""
-    return decode_records(records).where(F.col("valid")).select(*EVENT_COLUMNS)
+    return valid_records(records).select(
+        "partition", "offset", *_event_fields(F.col("payload")),
+        F.col("timestamp").alias("broker_time"), "payload")
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that are not valid events, with their raw bytes and a reason."""
-    return decode_records(records).where(~F.col("valid")).select(*REJECT_COLUMNS)
+    df = _parsed(records)
+    checks = _checks(F.col("_text"), F.col("payload"))
+    return (_keep_where(df, ~_is_valid(checks))
+            .select("partition", "offset", F.col("timestamp").alias("broker_time"), "value",
+                    _reason(checks).alias("reason")))
 
 
 def encode_event(user_id: Column, event_type: Column, message: Column,

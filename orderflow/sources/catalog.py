@@ -13,6 +13,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that lands in fewer tasks than the session has cores.
+
+    A small table written as one file with one row group scans in a single
+    task; spreading it lets heavy per-row work (JSON decoding) use every core.
+    A large table already scans in many tasks and is left alone, so this never
+    adds a shuffle at scale. Column pruning still reaches the scan. Catalyst
+    pushes plain filters below the repartition, so work meant to run spread out
+    must not be a filter (see ``functions.events.valid_records``).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema (every column, every row)."""
     schema = schemas.TABLES.get(name)

@@ -14,11 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
+from orderflow.sources.catalog import spread
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a topic stored as Parquet (a file or a folder)."""
-    return spark.read.schema(schemas.TOPIC_RECORDS).parquet(path)
+    """All records of a topic stored as Parquet (a file or a folder), spread over the cores."""
+    return spread(spark.read.schema(schemas.TOPIC_RECORDS).parquet(path))
 
 
 def read_topic_stream(spark: SparkSession, path: str,

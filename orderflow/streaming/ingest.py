@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.functions.events import decode_records
+from orderflow.functions.events import decode_records, event_fields, valid_records
 from orderflow.functions.timeutil import utc_date
 from orderflow.operators.events import with_users
 
@@ -107,9 +107,8 @@ def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
     The de-duplication state holds one entry per distinct message, spread over
     the shuffle partitions; a disk-backed (RocksDB) state store keeps it off the heap.
     """
-    dec = decode_records(records).where("valid")
-    distinct = dec.dropDuplicates(["value"]).select(
-        "value", "user_id", "event_type", "message", "event_time")
+    dec = valid_records(records)
+    distinct = dec.dropDuplicates(["value"]).select("value", *event_fields()).drop("event_seconds")
     writer = (distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return _trigger(writer, trigger).start(out_dir)
@@ -118,7 +117,7 @@ def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
 def start_enrich(records: DataFrame, users: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Join each valid event of the stream with the users table (a stream-static join)."""
-    dec = decode_records(records).where("valid")
+    dec = valid_records(records).select("partition", "offset", *event_fields())
     writer = (with_users(dec, users).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start(out_dir)
@@ -132,7 +131,9 @@ def start_hourly_activity(records: DataFrame, out_dir: str, checkpoint: str,
     time, so one producer with a fast clock cannot push the watermark forward
     and make everyone else's events late.
     """
-    dec = decode_records(records).where(F.col("valid") & F.col("event_time").isNotNull())
+    dec = (valid_records(records)
+           .select(*event_fields(), F.col("timestamp").alias("broker_time"))
+           .where(F.col("event_time").isNotNull()))
     timed = dec.withColumn("_t", F.least(F.col("event_time"), F.col("broker_time")))
     counts = (timed.withWatermark("_t", delay)
               .groupBy(F.window("_t", "1 hour").alias("w"), "event_type")
