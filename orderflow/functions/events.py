@@ -139,26 +139,21 @@ EVENT_COLUMNS = ["partition", "offset", "user_id", "event_type", "message",
 REJECT_COLUMNS = ["partition", "offset", "broker_time", "value", "reason"]
 
 
-def _keep_where(df: DataFrame, condition: Column) -> DataFrame:
-    """Rows of ``df`` where ``condition`` holds, decided after any repartition below.
-
-    Written as a generator (each row yields one copy of itself or none) rather
-    than a filter: Catalyst pushes filters down through a repartition into the
-    scan, which would put the whole decode back into the few scan tasks of a
-    small topic; a generator stays where it is written.
-    """
-    marked = df.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias("_keep"))
-    return marked.drop("_keep")
-
-
 def valid_records(records: DataFrame) -> DataFrame:
     """The raw records that are valid events, with their parsed ``payload``.
 
+    Each record yields its payload once when valid and nothing otherwise, as a
+    generator rather than a filter: Catalyst pushes filters down through a
+    repartition into the scan, which would put the decode (and any later filter
+    on decoded fields, such as a message search) back into the few scan tasks
+    of a small topic. Columns computed from a generator's output stay above it.
     The validity test runs once; callers read fields from ``payload`` with
-    ``event_fields`` and need no per-field re-check.
+    ``event_fields``.
     """
     df = _parsed(records)
-    return _keep_where(df, _is_valid(_checks(F.col("_text"), F.col("payload")))).drop("_text")
+    valid = _is_valid(_checks(F.col("_text"), F.col("payload")))
+    return df.select(*records.columns,
+                     F.explode(F.when(valid, F.array(F.col("payload")))).alias("payload"))
 
 
 def event_fields(payload: Column | None = None) -> list[Column]:
@@ -177,9 +172,9 @@ def rejected_records(records: DataFrame) -> DataFrame:
     """The records that are not valid events, with their raw bytes and a reason."""
     df = _parsed(records)
     checks = _checks(F.col("_text"), F.col("payload"))
-    return (_keep_where(df, ~_is_valid(checks))
-            .select("partition", "offset", F.col("timestamp").alias("broker_time"), "value",
-                    _reason(checks).alias("reason")))
+    reason = F.explode(F.when(~_is_valid(checks), F.array(_reason(checks)))).alias("reason")
+    return df.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value",
+                     reason)
 
 
 def encode_event(user_id: Column, event_type: Column, message: Column,
