@@ -421,10 +421,11 @@ def event_activity_stream(spark: SparkSession, tables_dir: str, base_dir: str |
 
 def user_sessions_from_stream(spark: SparkSession, tables_dir: str, gap_minutes: int = 30,
                               base_dir: str | None = None) -> DataFrame:
-    """Index the topic as a stream, then sessionize every indexed event, however late."""
-    data, checkpoint = _stream_dirs(spark, "session-index", base_dir)
-    ingest.run_to_end(ingest.start_ingest(_record_stream(spark, tables_dir), data, checkpoint))
-    return events.sessions(ingest.read_index(spark, data), gap_minutes)
+    """Keep the topic's timed events as a stream, then sessionize all of them, however late."""
+    data, checkpoint = _stream_dirs(spark, "session-events", base_dir)
+    ingest.run_to_end(ingest.start_session_events(_record_stream(spark, tables_dir), data,
+                                                  checkpoint))
+    return events.sessions(spark.read.parquet(data), gap_minutes)
 
 
 # Extract, layout and audit ----------------------------------------------------

@@ -100,6 +100,21 @@ def start_counts(records: DataFrame, counts_dir: str, checkpoint: str,
     return _trigger(writer, trigger).start()
 
 
+def start_session_events(records: DataFrame, out_dir: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the (user_id, event_type, event_time) of every timed event of a known user.
+
+    Sessions are recomputed over everything kept, so an event counts however
+    late it arrives; the stream itself holds no state.
+    """
+    dec = (valid_records(records).select(*event_fields())
+           .where(F.col("user_id").isNotNull() & F.col("event_time").isNotNull())
+           .select("user_id", "event_type", "event_time"))
+    writer = (dec.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
+    return _trigger(writer, trigger).start(out_dir)
+
+
 def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Index each distinct valid message once, however far apart its copies arrive.
