@@ -243,6 +243,11 @@ def event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.event_rejects(_records(spark, tables_dir))
 
 
+def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected topic records per UTC day and reason."""
+    return events.reject_reasons(_records(spark, tables_dir))
+
+
 def late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.late_events(_records(spark, tables_dir))
 

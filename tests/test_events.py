@@ -114,3 +114,11 @@ def test_sessions_split_at_thirty_minutes(spark):
 def test_decode_plan_has_no_python(records):
     plan = decode_records(records)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_reject_reasons_count_every_reject(records):
+    rows = events.reject_reasons(records).collect()
+    assert sum(r.n_records for r in rows) == len(set(VALUES) - VALID)
+    by_reason = {r.reason: r.n_records for r in rows}
+    assert by_reason["null_value"] == 1 and by_reason["invalid_utf8"] == 1
+    assert by_reason["bad_user_id"] == 3
