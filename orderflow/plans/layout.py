@@ -78,3 +78,10 @@ def audit_layout(spark: SparkSession, paths: dict[str, str], user_name, product_
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB): the clustered orders read back, with their calendar day.
+WRITE_CLUSTERED_ORDERS_SQL = """
+SELECT order_id, user_id, product_id, order_date, CAST(order_date AS DATE) AS order_day
+FROM shop_orders
+"""

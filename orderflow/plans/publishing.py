@@ -44,3 +44,11 @@ def read_back_published(spark: SparkSession, topic_path: str) -> DataFrame:
         F.current_timestamp().alias("timestamp"))
     return decode_records(raw).select("doc_id", "user_id", "event_type", "message",
                                       "event_seconds")
+
+
+# Reference SQL (DuckDB): one message per log document, its fields as published.
+PUBLISH_EVENTS_SQL = """
+SELECT doc_id, user_id, level AS event_type, message,
+       epoch_us("timestamp") / 1000000.0 AS event_seconds
+FROM app_logs
+"""

@@ -132,3 +132,15 @@ def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataF
 def local_exists(path: str) -> bool:
     local = path[len("file:"):] if path.startswith("file:") else path
     return os.path.exists(local)
+
+
+# Reference SQL (DuckDB): an untouched snapshot of the five stores equals its sources.
+VERIFY_SNAPSHOT_SQL = """
+SELECT t AS table_name, n AS source_rows, n AS snapshot_rows, CAST(0 AS BIGINT) AS missing_rows,
+       CAST(0 AS BIGINT) AS extra_rows, true AS equal
+FROM (SELECT 'shop_users' AS t, COUNT(*) AS n FROM shop_users
+      UNION ALL SELECT 'shop_products', COUNT(*) FROM shop_products
+      UNION ALL SELECT 'shop_orders', COUNT(*) FROM shop_orders
+      UNION ALL SELECT 'users_transformed', COUNT(*) FROM users_transformed
+      UNION ALL SELECT 'app_logs', COUNT(*) FROM app_logs)
+"""

@@ -88,3 +88,18 @@ def append_new_rows(new_rows: DataFrame, table_path: str, name: str, key: str,
     spark = new_rows.sparkSession
     new_rows.write.mode("append").parquet(table_path)
     return read_back(spark, table_path, name).where(f"{key} >= {int(first_new_key)}")
+
+
+# Reference SQL (DuckDB): shop_orders appended whole to an empty table, or nothing at all
+# when any key is NULL or repeated or any reference has no parent.
+CHECKED_APPEND_ORDERS_SQL = """
+WITH bad AS (
+  SELECT 1 FROM shop_orders WHERE order_id IS NULL
+  UNION ALL SELECT 1 FROM shop_orders GROUP BY order_id HAVING COUNT(*) > 1
+  UNION ALL SELECT 1 FROM shop_orders o WHERE o.user_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM shop_users u WHERE u.user_id = o.user_id)
+  UNION ALL SELECT 1 FROM shop_orders o WHERE o.product_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = o.product_id))
+SELECT order_id, user_id, product_id, order_date FROM shop_orders
+WHERE NOT EXISTS (SELECT 1 FROM bad)
+"""

@@ -35,3 +35,9 @@ def extract_jdbc(spark: SparkSession, url: str, table: str, key: str, num_partit
 def extract_files(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a table stored as Parquet with its declared schema."""
     return spark.read.schema(schemas.TABLES[table]).parquet(path)
+
+
+# Reference SQL (DuckDB): the extract is the table itself.
+EXTRACT_TABLE_SQL = """
+SELECT order_id, user_id, product_id, order_date FROM shop_orders
+"""
