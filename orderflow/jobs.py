@@ -301,8 +301,18 @@ def events_with_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_volume_anomalies(spark: SparkSession, tables_dir: str, history_hours: int = 24,
-                           min_history: int = 12, threshold: float = 4.0) -> DataFrame:
-    """Hours whose event count per type departs from the preceding hours (spikes and drops)."""
+                           min_history: int = 12, threshold: float = 4.0,
+                           hourly_counts_dir: str | None = None) -> DataFrame:
+    """Hours whose event count per type departs from the preceding hours (spikes and drops).
+
+    With ``hourly_counts_dir`` (the output folder of ``event_activity_stream``),
+    the hours the live stream has emitted are scored instead of a batch count
+    over the whole topic.
+    """
+    if hourly_counts_dir is not None:
+        counts = spark.read.parquet(hourly_counts_dir)
+        return (volume.score_hours(counts, history_hours, min_history, threshold)
+                .where(F.col("status").isNotNull()))
     return volume.volume_anomalies(_records(spark, tables_dir), history_hours, min_history,
                                    threshold)
 

@@ -13,12 +13,12 @@ difference with one shuffle over both sides.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.sources.catalog import path_exists
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -38,10 +38,7 @@ class SnapshotNotVerifiedError(RuntimeError):
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+    return path_exists(spark, path)
 
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
@@ -129,11 +126,6 @@ def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataF
              .alias("equal"))
 
 
-def local_exists(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return os.path.exists(local)
-
-
 # Reference SQL (DuckDB): an untouched snapshot of the five stores equals its sources.
 VERIFY_SNAPSHOT_SQL = """
 SELECT t AS table_name, n AS source_rows, n AS snapshot_rows, CAST(0 AS BIGINT) AS missing_rows,

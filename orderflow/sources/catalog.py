@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
@@ -38,13 +36,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, asked of the path's own file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath)
+
+
 def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table that may not exist yet; a missing table reads as empty."""
     path = table_path(tables_dir, name)
-    if path.startswith("file:") or "://" not in path:
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if not os.path.exists(local):
-            return spark.createDataFrame([], schemas.TABLES[name])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.TABLES[name])
     return read_table(spark, tables_dir, name)
 
 

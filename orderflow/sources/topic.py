@@ -41,12 +41,18 @@ def read_topic_stream(spark: SparkSession, path: str,
 
 def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
                       starting_offsets: str = "earliest", **options: str) -> DataFrame:
-    """A Kafka topic as a stream from its earliest offsets (needs the Kafka connector)."""
+    """A Kafka topic as a stream from its earliest offsets (needs the Kafka connector).
+
+    ``minPartitions`` defaults to the session's cores, so a topic with fewer
+    partitions than cores is split into offset ranges by the source itself,
+    with no shuffle, and the JSON decoding uses the whole cluster.
+    """
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic)
               .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", "true"))
+              .option("failOnDataLoss", "true")
+              .option("minPartitions", str(spark.sparkContext.defaultParallelism)))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load().withColumnRenamed("timestampType", "timestamp_type") \

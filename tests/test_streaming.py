@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from orderflow.functions.events import valid_events
+from orderflow.functions.events import valid_events, valid_records
 from orderflow.sources.topic import read_topic, read_topic_stream
 from orderflow.streaming import ingest
 
@@ -68,6 +68,20 @@ def test_counts_and_dedupe_streams(spark, odd, out_dir):
     ingest.run_to_end(ingest.start_dedupe(read_topic_stream(spark, src), dedupe_dir,
                                           os.path.join(out_dir, "c2")))
     deduped = spark.read.parquet(dedupe_dir)
-    assert deduped.count() == valid_events(records).select("payload").count() - \
-        (valid_events(records).count() - deduped.select("value").distinct().count())
+    assert deduped.count() == valid_records(records).select("value").distinct().count()
     assert deduped.select("value").distinct().count() == deduped.count()
+
+
+def test_live_hourly_counts_feed_the_anomaly_scoring(spark, odd, out_dir):
+    from orderflow import jobs
+    from orderflow.operators import volume
+
+    src = os.path.join(odd, "event_messages.parquet")
+    hourly = os.path.join(out_dir, "hourly")
+    ingest.run_to_end(ingest.start_hourly_activity(read_topic_stream(spark, src), hourly,
+                                                   os.path.join(out_dir, "c3")))
+    counts = spark.read.parquet(hourly)
+    assert counts.count() > 0 and counts.where("n_events < 1").count() == 0
+    flagged = jobs.event_volume_anomalies(spark, odd, hourly_counts_dir=hourly)
+    assert flagged.columns == volume.SCORE_COLUMNS
+    assert flagged.where("status NOT IN ('spike', 'drop')").count() == 0
