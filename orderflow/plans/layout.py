@@ -15,14 +15,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Target size of one clustered file: large enough for efficient scans, small
+# enough that min/max statistics stay narrow.
+TARGET_FILE_BYTES = 256 * 1024 * 1024
+
+
+def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Files to write: the optimizer's size estimate over ``target_bytes``.
+
+    Never fewer than the session's shuffle partitions, so even a small table is
+    split into enough ranges for lookups to skip most of them.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(floor, -(-size // target_bytes))
+
+
 def clustered(df: DataFrame, *cols: str, num_files: int | None = None) -> DataFrame:
     """Range-partition on ``cols`` into ``num_files`` files, each sorted.
 
-    The file count is explicit (default: the session's shuffle partitions), so
-    adaptive execution does not merge the ranges into a few wide files.
+    The file count is explicit (default: ``file_count``), so adaptive execution
+    does not merge the ranges into a few wide files. Range boundaries come from
+    a sample of the sort keys, so a day holding a third of the orders is still
+    split into many files by its timestamps.
     """
     if not num_files:
-        num_files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        num_files = file_count(df)
     return df.repartitionByRange(num_files, *cols).sortWithinPartitions(*cols)
 
 

@@ -64,3 +64,17 @@ def test_ingest_logs_stamps_missing_times(spark, odd, out_dir):
     source = read_table(spark, odd, "app_logs")
     assert stored.count() == source.count()
     assert stored.where("timestamp IS NULL OR log_date IS NULL").count() == 0
+
+
+def test_clustered_layout_lets_lookups_skip_files(spark, sf001, out_dir):
+    from pyspark.sql import functions as F
+
+    audit = jobs.audit_layout(spark, sf001, out_dir=out_dir)
+    per_lookup = {r.lookup: (r.files, r.must_read) for r in audit.groupBy("lookup").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.col("must_read").cast("int")).alias("must_read")).collect()}
+    for lookup in ("user_by_name", "product_by_name", "orders_between"):
+        files, must_read = per_lookup[lookup]
+        assert 1 <= must_read < files / 2
+    rows = spark.read.parquet(f"{out_dir}/orders").count()
+    assert rows == read_table(spark, sf001, "shop_orders").count()
