@@ -32,6 +32,17 @@ def epoch_seconds(ts: Column) -> Column:
     return (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
 
 
+def stamp_time(df, column: str = "timestamp", at: Column | None = None, epoch: bool = False):
+    """Add ``column``: the time ``at`` (default: the query's current time), as an instant
+    or, with ``epoch``, as Unix seconds with microseconds (DECIMAL(20,6)).
+
+    ``current_timestamp()`` is fixed for one query or one micro-batch, so every
+    row of a batch gets the same stamp.
+    """
+    ts = F.current_timestamp() if at is None else at
+    return df.withColumn(column, epoch_seconds(ts) if epoch else ts)
+
+
 def as_utc(value) -> dt.datetime:
     """A parameter (datetime or ISO text) as an aware UTC datetime."""
     if isinstance(value, str):

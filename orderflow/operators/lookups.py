@@ -42,6 +42,18 @@ def orders_between(orders: DataFrame, lo, hi) -> DataFrame:
             .select("order_id", "user_id", "product_id", "order_date").distinct())
 
 
+def project_alias(df: DataFrame, columns: dict[str, str] | None = None) -> DataFrame:
+    """Select and rename columns ({source: alias}), or keep every column when none are given."""
+    if not columns:
+        return df.select("*")
+    return df.select(*[F.col(c).alias(a) for c, a in columns.items()])
+
+
+def filter_is_null(df: DataFrame, column: str) -> DataFrame:
+    """Rows whose ``column`` is NULL."""
+    return df.where(F.col(column).isNull())
+
+
 def first_value(df: DataFrame, column: str, key: str, key_value):
     """The smallest non-NULL ``column`` of the rows with ``key`` = ``key_value`` (a scalar)."""
     row = (df.where(F.col(key) == F.lit(key_value))

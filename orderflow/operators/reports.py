@@ -32,6 +32,12 @@ def _by_total_desc(total: str, name: str) -> list:
     return [F.col(total).desc_nulls_first(), F.col(name).asc_nulls_last()]
 
 
+def orders_with_users(orders: DataFrame, users: DataFrame) -> DataFrame:
+    """Each distinct order with its customer's name; orders with a NULL or unknown user drop out."""
+    u = users.select("user_id", F.col("name").alias("customer_name")).distinct()
+    return _orders(orders).join(u, "user_id")
+
+
 def order_details(orders: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
     """Each order with its customer's name and email and its product's name and price."""
     u = users.select("user_id", F.col("name").alias("customer_name"), "email").distinct()
