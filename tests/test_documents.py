@@ -67,3 +67,46 @@ def test_latest_documents_and_stale_users(spark):
     assert latest[1].doc_id.startswith("65a0") and latest[1].n_docs == 2
     stale = {r.user_id: r.status for r in documents.stale_documents(docs, users).collect()}
     assert stale == {1: "changed", 9: "deleted"}
+
+
+def _py_transform(name, email):
+    up = None if name is None else name.upper()
+    mail = None if email is None else email.split("@")[0] + "@example.com"
+    return up, mail
+
+
+def test_transform_matches_python_string_rules_on_every_row(spark, sf001):
+    from orderflow.sources.catalog import read_table
+
+    users = read_table(spark, sf001, "shop_users")
+    got = sorted(((r.user_id, r.name, r.email) for r in
+                  documents.transform_users(users, "keep").collect()),
+                 key=lambda t: (t[0], str(t[1]), str(t[2])))
+    rows = {(r.user_id, r.name, r.email) for r in users.collect()}
+    expected = sorted(((u, *_py_transform(n, e)) for u, n, e in rows),
+                      key=lambda t: (t[0], str(t[1]), str(t[2])))
+    assert got == expected
+
+
+def test_stale_documents_match_a_brute_force_check(spark, sf001):
+    from orderflow.sources.catalog import read_table
+
+    docs = read_table(spark, sf001, "users_transformed").collect()
+    users = {(r.user_id, r.name, r.email) for r in read_table(spark, sf001, "shop_users").collect()}
+    latest = {}
+    for d in docs:
+        if d.user_id not in latest or d.doc_id > latest[d.user_id].doc_id:
+            latest[d.user_id] = d
+    current = {}
+    for u, n, e in users:
+        current.setdefault(u, set()).add(_py_transform(n, e))
+    expected = set()
+    for uid, d in latest.items():
+        if uid not in current:
+            expected.add((uid, d.name, d.email, None, None, "deleted"))
+        elif (d.name, d.email) not in current[uid]:
+            expected |= {(uid, d.name, d.email, n, e, "changed") for n, e in current[uid]}
+    got = {tuple(r) for r in documents.stale_documents(
+        read_table(spark, sf001, "users_transformed"),
+        read_table(spark, sf001, "shop_users")).collect()}
+    assert got == expected and len(got) > 0
