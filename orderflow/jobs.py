@@ -297,7 +297,9 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
 
 def events_with_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return events.with_users(events.decode_events(_records(spark, tables_dir)), t.shop_users)
+    records = _records(spark, tables_dir)
+    return events.with_users(events.decode_events(records), t.shop_users,
+                             events.hot_user_ids(records))
 
 
 def event_volume_anomalies(spark: SparkSession, tables_dir: str, history_hours: int = 24,
@@ -423,7 +425,9 @@ def dedupe_event_stream(spark: SparkSession, tables_dir: str, base_dir: str | No
 def events_with_users(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     data, checkpoint = _stream_dirs(spark, "events-with-users", base_dir)
     users = _tables(spark, tables_dir).shop_users
-    ingest.run_to_end(ingest.start_enrich(_record_stream(spark, tables_dir), users, data, checkpoint))
+    hot = events.hot_user_ids(_records(spark, tables_dir))
+    ingest.run_to_end(ingest.start_enrich(_record_stream(spark, tables_dir), users, data,
+                                          checkpoint, hot_users=hot))
     return spark.read.parquet(data)
 
 

@@ -130,10 +130,14 @@ def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
 
 
 def start_enrich(records: DataFrame, users: DataFrame, out_dir: str, checkpoint: str,
-                 trigger: dict | None = None) -> StreamingQuery:
-    """Join each valid event of the stream with the users table (a stream-static join)."""
+                 trigger: dict | None = None, hot_users: list[int] | None = None) -> StreamingQuery:
+    """Join each valid event of the stream with the users table (a stream-static join).
+
+    ``hot_users`` (see ``operators.events.hot_user_ids``) are salted, since a
+    streaming join gets no skew splitting from adaptive execution.
+    """
     dec = valid_records(records).select("partition", "offset", *event_fields())
-    writer = (with_users(dec, users).writeStream.format("parquet")
+    writer = (with_users(dec, users, hot_users).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start(out_dir)
 
