@@ -119,11 +119,14 @@ def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Index each distinct valid message once, however far apart its copies arrive.
 
-    The de-duplication state holds one entry per distinct message, spread over
-    the shuffle partitions; a disk-backed (RocksDB) state store keeps it off the heap.
+    The state must remember every distinct message for ever, so it is keyed on
+    the 32-byte SHA-256 digest of the bytes rather than the bytes themselves
+    (a collision is not a practical concern), spread over the shuffle
+    partitions and kept in a disk-backed (RocksDB) state store off the heap.
     """
-    dec = valid_records(records)
-    distinct = dec.dropDuplicates(["value"]).select("value", *event_fields()).drop("event_seconds")
+    dec = valid_records(records).withColumn("_digest", F.unhex(F.sha2(F.col("value"), 256)))
+    distinct = (dec.dropDuplicates(["_digest"])
+                .select("value", *event_fields()).drop("event_seconds"))
     writer = (distinct.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return _trigger(writer, trigger).start(out_dir)
