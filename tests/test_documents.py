@@ -110,3 +110,44 @@ def test_stale_documents_match_a_brute_force_check(spark, sf001):
         read_table(spark, sf001, "users_transformed"),
         read_table(spark, sf001, "shop_users")).collect()}
     assert got == expected and len(got) > 0
+
+
+def test_upsert_actions_match_a_brute_force_merge(spark, sf001, out_dir):
+    from orderflow import jobs
+    from orderflow.sources.catalog import read_table
+
+    docs = read_table(spark, sf001, "users_transformed").collect()
+    users = {(r.user_id, r.name, r.email) for r in read_table(spark, sf001, "shop_users").collect()}
+    latest = {}
+    for d in docs:
+        if d.user_id not in latest or d.doc_id > latest[d.user_id].doc_id:
+            latest[d.user_id] = d
+    rows_of = {}
+    for u, n, e in users:
+        rows_of.setdefault(u, []).append((n, e))
+    expected = {}
+    for uid, rows in rows_of.items():
+        doc = latest.get(uid)
+        if len(rows) > 1:
+            if doc is not None:
+                expected[uid] = (doc.name, doc.email, doc.unique_code, "conflict")
+            continue
+        name, email = _py_transform(*rows[0])
+        if doc is None:
+            expected[uid] = (name, email, None, "inserted")
+        else:
+            same = (doc.name, doc.email) == (name, email)
+            expected[uid] = (name, email, doc.unique_code, "unchanged" if same else "updated")
+    for uid, doc in latest.items():
+        if uid not in rows_of:
+            expected[uid] = (doc.name, doc.email, doc.unique_code, "kept")
+    got = {r.user_id: (r.name, r.email, r.unique_code, r.action) for r in
+           jobs.upsert_users_transformed(spark, sf001, out_path=f"{out_dir}/merged").collect()}
+    assert set(got) == set(expected)
+    for uid, (name, email, code, action) in expected.items():
+        g = got[uid]
+        assert g[0] == name and g[1] == email and g[3] == action, (uid, g, expected[uid])
+        if code is not None:
+            assert g[2] == code
+        else:
+            assert UUID4.match(g[2])
