@@ -428,7 +428,8 @@ def events_with_users(spark: SparkSession, tables_dir: str, base_dir: str | None
     hot = events.hot_user_ids(_records(spark, tables_dir))
     ingest.run_to_end(ingest.start_enrich(_record_stream(spark, tables_dir), users, data,
                                           checkpoint, hot_users=hot))
-    return spark.read.parquet(data)
+    return spark.read.parquet(data).select("partition", "offset", "user_id", "event_type",
+                                           "event_time", "name", "email", "known_user")
 
 
 def event_activity_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -444,7 +445,7 @@ def user_sessions_from_stream(spark: SparkSession, tables_dir: str, gap_minutes:
     data, checkpoint = _stream_dirs(spark, "session-events", base_dir)
     ingest.run_to_end(ingest.start_session_events(_record_stream(spark, tables_dir), data,
                                                   checkpoint))
-    return events.sessions(spark.read.parquet(data), gap_minutes)
+    return events.sessions(spark.read.parquet(data).drop("batch_id"), gap_minutes)
 
 
 # Extract, layout and audit ----------------------------------------------------
