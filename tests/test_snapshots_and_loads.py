@@ -78,3 +78,17 @@ def test_clustered_layout_lets_lookups_skip_files(spark, sf001, out_dir):
         assert 1 <= must_read < files / 2
     rows = spark.read.parquet(f"{out_dir}/orders").count()
     assert rows == read_table(spark, sf001, "shop_orders").count()
+
+
+def test_a_failed_snapshot_blocks_the_load(spark, odd, out_dir):
+    import os
+
+    # An unfinished snapshot (a folder with no manifest) holds the label.
+    os.makedirs(f"{out_dir}/snap/20240701030000/snapshot_tables")
+    report = {(r.step, r.table_name): (r.rows, r.status)
+              for r in jobs.snapshot_then_etl(spark, odd, root=f"{out_dir}/snap",
+                                              collection_path=f"{out_dir}/coll").collect()}
+    assert report[("user_etl", "users_transformed")] == (0, "skipped")
+    assert all(status == "failed" for (step, _), (_, status) in report.items()
+               if step == "snapshot_tables")
+    assert not os.path.exists(f"{out_dir}/coll")

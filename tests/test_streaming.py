@@ -85,3 +85,12 @@ def test_live_hourly_counts_feed_the_anomaly_scoring(spark, odd, out_dir):
     flagged = jobs.event_volume_anomalies(spark, odd, hourly_counts_dir=hourly)
     assert flagged.columns == volume.SCORE_COLUMNS
     assert flagged.where("status NOT IN ('spike', 'drop')").count() == 0
+
+
+def test_counts_survive_a_restart(spark, odd, out_dir):
+    src = os.path.join(odd, "event_messages.parquet")
+    counts_dir, ckpt = os.path.join(out_dir, "counts"), os.path.join(out_dir, "ckpt")
+    ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, src), counts_dir, ckpt))
+    first = sorted(tuple(r) for r in spark.read.parquet(counts_dir).collect())
+    ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, src), counts_dir, ckpt))
+    assert sorted(tuple(r) for r in spark.read.parquet(counts_dir).collect()) == first
