@@ -96,6 +96,16 @@ def _may_change_under_nfc() -> str:
 
 NFC_SENSITIVE_CLASS = _may_change_under_nfc()
 
+# Text made only of characters below U+0300 never changes under NFC (none of
+# them changes alone or combines with another), so this one-range test gates
+# the long class above and most messages never meet it.
+BEYOND_LATIN = r"[^\x{0}-\x{2FF}]"
+
+
+def may_change_under_nfc(text: Column) -> Column:
+    """True when composing ``text`` to NFC could change it (cheap test first)."""
+    return text.rlike(BEYOND_LATIN) & text.rlike(NFC_SENSITIVE_CLASS)
+
 
 def normalize_term(term: str) -> str:
     """The search term composed to NFC (lower-casing happens in Spark)."""
@@ -112,9 +122,9 @@ def word_match(text: Column, term: str) -> tuple[Column, Column]:
     that NFC could change. Only pre-filtered rows reach the Python normalizer.
     """
     nterm = F.lower(F.lit(normalize_term(term)))
-    prefilter = text.isNotNull() & (
-        F.contains(F.lower(text), nterm) | text.rlike(NFC_SENSITIVE_CLASS))
-    composed = F.when(text.rlike(NFC_SENSITIVE_CLASS), nfc(text)).otherwise(text)
+    changes = may_change_under_nfc(text)
+    prefilter = text.isNotNull() & (F.contains(F.lower(text), nterm) | changes)
+    composed = F.when(changes, nfc(text)).otherwise(text)
     words = F.regexp_extract_all(F.lower(composed), F.lit(WORD_PATTERN), 0)
     return prefilter, F.array_contains(words, nterm)
 
