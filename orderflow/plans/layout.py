@@ -59,29 +59,43 @@ def write_clustered(orders: DataFrame, users: DataFrame, products: DataFrame, ou
     return paths
 
 
-def file_ranges(df: DataFrame, column: str) -> DataFrame:
-    """Per data file: row count and min/max of ``column`` (one small aggregate)."""
-    return (df.select(F.col("_metadata.file_path").alias("file_path"), F.col(column).alias("_v"))
+def file_ranges(df: DataFrame, column: str, lo=None, hi=None) -> DataFrame:
+    """Per data file: row count, min/max of ``column`` and, given a range, the rows in it.
+
+    One small aggregate over the file metadata column; the matching count shows
+    the files an exact index would read, next to what min/max statistics allow.
+    """
+    v = F.col(column)
+    matching = (F.count_if(v.between(F.lit(lo), F.lit(hi))) if lo is not None
+                else F.lit(None).cast("bigint"))
+    return (df.select(F.col("_metadata.file_path").alias("file_path"), v)
             .groupBy("file_path")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.min("_v").alias("_lo"),
-                 F.max("_v").alias("_hi")))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.min(column).alias("_lo"),
+                 F.max(column).alias("_hi"), matching.alias("matching_rows")))
 
 
 def audit_lookup(df: DataFrame, lookup: str, table_name: str, column: str, lo, hi) -> DataFrame:
-    """Which files a lookup on ``column`` in [lo, hi] must read, judged by min/max."""
-    ranges = file_ranges(df, column)
+    """Per file: whether a lookup on ``column`` in [lo, hi] must read it, judged by min/max,
+    and how many of its rows actually match."""
+    ranges = file_ranges(df, column, lo, hi)
     skip = (F.col("_hi") < F.lit(lo)) | (F.col("_lo") > F.lit(hi))
     return ranges.select(
         F.lit(lookup).alias("lookup"), F.lit(table_name).alias("table_name"),
         F.lit(column).alias("column_name"), "file_path", "n_rows",
         F.col("_lo").cast("string").alias("min_value"),
         F.col("_hi").cast("string").alias("max_value"),
-        F.coalesce(~skip, F.lit(False)).alias("must_read"))
+        F.coalesce(~skip, F.lit(False)).alias("must_read"), "matching_rows")
 
 
 def audit_layout(spark: SparkSession, paths: dict[str, str], user_name, product_name,
                  user_email, day_lo, day_hi) -> DataFrame:
-    """Per lookup and file: rows, min/max of the lookup column and whether it must be read."""
+    """Per lookup and file: rows, min/max of the lookup column, whether min/max statistics
+    force a read, and the rows that match.
+
+    E-mail lookups cannot share the users' sort order; their files carry a Bloom
+    filter instead, which min/max cannot show, so ``matching_rows`` is the
+    measure of what such a lookup needs.
+    """
     users = spark.read.parquet(paths["users"])
     products = spark.read.parquet(paths["products"])
     orders = spark.read.parquet(paths["orders"])

@@ -92,3 +92,17 @@ def test_a_failed_snapshot_blocks_the_load(spark, odd, out_dir):
     assert all(status == "failed" for (step, _), (_, status) in report.items()
                if step == "snapshot_tables")
     assert not os.path.exists(f"{out_dir}/coll")
+
+
+def test_audit_counts_the_matching_rows(spark, sf001, out_dir):
+    from pyspark.sql import functions as F
+
+    audit = jobs.audit_layout(spark, sf001, out_dir=out_dir)
+    got = {r.lookup: r.m for r in audit.groupBy("lookup").agg(F.sum("matching_rows").alias("m"))
+           .collect()}
+    users = read_table(spark, sf001, "shop_users")
+    name = users.where("user_id = 1").agg(F.min("name")).first()[0]
+    email = users.where("user_id = 1").agg(F.min("email")).first()[0]
+    assert got["user_by_name"] == users.where(F.col("name") == name).count()
+    assert got["user_by_email"] == users.where(F.col("email") == email).count()
+    assert audit.where("matching_rows > 0 AND NOT must_read").count() == 0
