@@ -483,8 +483,8 @@ def audit_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 # Snapshots and the hourly load --------------------------------------------------
 
 RUN_TIME = "2024-07-01T03:00:00+00:00"
-RELATIONAL = ("shop_users", "shop_products", "shop_orders")
-COLLECTIONS = ("users_transformed", "app_logs")
+RELATIONAL = table_plans.RELATIONAL
+COLLECTIONS = table_plans.COLLECTIONS
 
 
 def _sources(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
