@@ -287,7 +287,7 @@ def approx_event_lateness_quantiles(spark: SparkSession, tables_dir: str) -> Dat
 def approx_customer_spend_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     totals = reports.customer_totals(t.shop_orders, t.shop_users, t.shop_products)
-    return events.spend_quantiles(totals)
+    return reports.spend_quantiles(totals)
 
 
 def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:

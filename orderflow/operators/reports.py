@@ -161,6 +161,21 @@ def monthly_sales(orders: DataFrame, products: DataFrame) -> DataFrame:
             .orderBy("month"))
 
 
+# Accuracy of percentile_approx: rank error about 1 / 10000 of the population.
+QUANTILE_ACCURACY = 10_000
+
+
+def spend_quantiles(totals: DataFrame, qs=(0.5, 0.9, 0.99)) -> DataFrame:
+    """Approximate quantiles of the non-NULL ``total_sales`` values, with their count."""
+    vals = totals.where(F.col("total_sales").isNotNull()) \
+        .select(F.col("total_sales").cast("double").alias("v"))
+    agg = vals.agg(F.percentile_approx("v", list(qs), QUANTILE_ACCURACY).alias("_q"),
+                   F.count(F.lit(1)).alias("n_customers"))
+    rows = F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_q").alias("spend"))
+    return (agg.select(F.explode(rows).alias("r"), "n_customers")
+            .select(F.col("r.q").alias("q"), F.col("r.spend").alias("spend"), "n_customers"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _DISTINCT = """
