@@ -56,7 +56,7 @@ def _one_object(text: Column) -> Column:
     return (brackets == F.lit("{}")) | (depth_scan == F.length(brackets))
 
 
-def _checks(text: Column, payload: Column) -> dict[str, Column]:
+def _validity_checks(text: Column, payload: Column) -> dict[str, Column]:
     """The validity rules as separate tests, in the order a reject reason reports them.
 
     Each field's JSON type is read once (``coalesce`` to 'ABSENT' folds the
@@ -122,7 +122,7 @@ def decode_records(records: DataFrame) -> DataFrame:
     (all NULL for rejects), ``broker_time`` and ``payload``.
     """
     df = _parsed(records)
-    checks = _checks(F.col("_text"), F.col("payload"))
+    checks = _validity_checks(F.col("_text"), F.col("payload"))
     df = df.withColumn("valid", _is_valid(checks))
     fields = [F.when(F.col("valid"), c) for c in _event_fields(F.col("payload"))]
     names = ["user_id", "event_type", "message", "event_seconds", "event_time"]
@@ -151,7 +151,7 @@ def valid_records(records: DataFrame) -> DataFrame:
     ``event_fields``.
     """
     df = _parsed(records)
-    valid = _is_valid(_checks(F.col("_text"), F.col("payload")))
+    valid = _is_valid(_validity_checks(F.col("_text"), F.col("payload")))
     return df.select(*records.columns,
                      F.explode(F.when(valid, F.array(F.col("payload")))).alias("payload"))
 
@@ -171,7 +171,7 @@ def valid_events(records: DataFrame) -> DataFrame:
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that are not valid events, with their raw bytes and a reason."""
     df = _parsed(records)
-    checks = _checks(F.col("_text"), F.col("payload"))
+    checks = _validity_checks(F.col("_text"), F.col("payload"))
     reason = F.explode(F.when(~_is_valid(checks), F.array(_reason(checks)))).alias("reason")
     return df.select("partition", "offset", F.col("timestamp").alias("broker_time"), "value",
                      reason)
