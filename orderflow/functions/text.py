@@ -69,6 +69,25 @@ def fold_name(text: pd.Series) -> pd.Series:
     return text.map(_fold)
 
 
+# The ASCII characters Python's str.split() treats as white space: tab, line
+# feed, vertical tab, form feed, carriage return, the four separators
+# U+001C-U+001F and space.
+ASCII_SPLIT_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F ]+"
+
+
+def fold_text(text: Column) -> Column:
+    """``fold_name`` with built-ins for ASCII text; only other text goes to Python.
+
+    For ASCII, NFC changes nothing and case folding is lower-casing, so
+    collapsing the white space runs, trimming and ``lower`` give the same result.
+    """
+    ascii_only = text.rlike(r"^[\x00-\x7F]*$")
+    collapsed = F.trim(F.regexp_replace(text, ASCII_SPLIT_SPACE, " "))
+    # Spark runs a Python UDF on every row even inside when(), so ASCII rows
+    # hand it NULL rather than their text.
+    return F.when(ascii_only, F.lower(collapsed)).otherwise(fold_name(F.when(~ascii_only, text)))
+
+
 def _may_change_under_nfc() -> str:
     """A character class of everything NFC may rewrite or combine.
 
@@ -124,7 +143,8 @@ def word_match(text: Column, term: str) -> tuple[Column, Column]:
     nterm = F.lower(F.lit(normalize_term(term)))
     changes = may_change_under_nfc(text)
     prefilter = text.isNotNull() & (F.contains(F.lower(text), nterm) | changes)
-    composed = F.when(changes, nfc(text)).otherwise(text)
+    # The normalizer sees every pre-filtered row, so rows NFC leaves alone pass it NULL.
+    composed = F.when(changes, nfc(F.when(changes, text))).otherwise(text)
     words = F.regexp_extract_all(F.lower(composed), F.lit(WORD_PATTERN), 0)
     return prefilter, F.array_contains(words, nterm)
 

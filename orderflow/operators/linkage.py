@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.text import fold_name, trim_space
+from orderflow.functions.text import fold_text, trim_space
 from orderflow.session import checkpoint_dir
 
 # An address with exactly one '@' and text on both sides.
@@ -36,7 +36,7 @@ def normalized_email(email: F.Column) -> F.Column:
 
 def normalized_name(name: F.Column) -> F.Column:
     """The name in NFC, trimmed, inner white space collapsed, case-folded; NULL if empty."""
-    n = fold_name(name)
+    n = fold_text(name)
     return F.when(n != F.lit(""), n)
 
 

@@ -11,7 +11,7 @@ import unicodedata
 
 from pyspark.sql import functions as F
 
-from orderflow.functions.text import may_change_under_nfc
+from orderflow.functions.text import _fold, fold_text, may_change_under_nfc
 
 BELOW_U0300 = [chr(cp) for cp in range(0x300)]
 
@@ -49,3 +49,24 @@ def test_gate_flags_every_string_nfc_changes(spark):
             assert flagged[s], repr(s)
     assert flagged["plain ascii"] is False
     assert flagged["\u4e2d\u6587"] is False
+
+
+def test_fold_text_matches_the_python_fold(spark):
+    samples = [
+        "  Ana  Lopez ",
+        "ANA\tLOPEZ",
+        "a\x1cb\x1fc",           # ASCII separators Python splits on
+        "a\x00b\x7f",            # ASCII controls that are not white space
+        "\t\n",
+        "",
+        "Stra\u00dfe",              # sharp s folds to 'ss'
+        "Jos\u00e9\u00a0Mar\u00eda",  # no-break space between the words
+        unicodedata.normalize("NFD", "  Jos\u00e9 "),
+        "\u0130stanbul",            # dotted capital I
+        None,
+    ]
+    df = spark.createDataFrame([(s,) for s in samples], "text string")
+    got = {r.text: r.folded for r in
+           df.select("text", fold_text(F.col("text")).alias("folded")).collect()}
+    for s in samples:
+        assert got[s] == _fold(s), repr(s)
