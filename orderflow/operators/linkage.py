@@ -6,14 +6,10 @@ long the chain.
 
 The graph is never expanded into all pairs of a group. Each shared value links
 every user id carrying it to the group's smallest id (a star), so the edge
-count grows with the rows, not with the square of a group. Connected components
-are then found by minimum-label propagation with pointer jumping, one Spark
-job per round: a label only ever decreases and is always an id of the same
-component, so at the fixed point every component carries its smallest id. A
-very common value makes one hub node with many edges; its propagation is a
-grouped ``min`` (combined map-side) and a join that adaptive execution splits
-when skewed, so no group is gathered whole in one task. Each round's labels are
-checkpointed to the session's checkpoint folder to cut the lineage.
+count grows with the rows, not with the square of a group. A very common value
+makes one hub node with many edges; they are combined by a grouped ``min``
+(map-side first) and a join that adaptive execution splits when skewed, so no
+group is gathered whole in one task.
 """
 
 from __future__ import annotations
@@ -22,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.text import fold_text, trim_space
-from orderflow.session import checkpoint_dir
+from orderflow.operators.components import connected_components
 
 # An address with exactly one '@' and text on both sides.
 _USABLE_EMAIL = r"^[^@]+@[^@]+$"
@@ -57,39 +53,6 @@ def star_edges(keys: DataFrame) -> DataFrame:
             .distinct())
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, component) for every node of an undirected edge list; component = smallest id.
-
-    Raises ``RuntimeError`` if the labels have not settled after ``max_rounds``
-    rounds, rather than return a partial grouping.
-    """
-    checkpoint_dir(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct()
-            .checkpoint(eager=True))
-    labels = (both.groupBy("src").agg(F.min("dst").alias("m"))
-              .select(F.col("src").alias("node"), F.least("src", "m").alias("label"))
-              .checkpoint(eager=True))
-    for _ in range(max_rounds):
-        neighbour_min = (both.join(labels.withColumnRenamed("node", "dst")
-                                   .withColumnRenamed("label", "nl"), "dst")
-                         .groupBy("src").agg(F.min("nl").alias("nmin")))
-        spread = (labels.join(neighbour_min, labels["node"] == neighbour_min["src"], "left")
-                  .select("node", F.least("label", F.coalesce("nmin", "label")).alias("label")))
-        parent = spread.select(F.col("node").alias("p"), F.col("label").alias("pl"))
-        jumped = (spread.join(parent, spread["label"] == parent["p"])
-                  .select("node", F.least("label", "pl").alias("label")))
-        previous = labels.withColumnRenamed("label", "old")
-        nxt = (jumped.join(previous, "node")
-               .select("node", "label", (F.col("label") != F.col("old")).alias("changed"))
-               .checkpoint(eager=True))
-        labels = nxt.select("node", "label")
-        if nxt.where("changed").isEmpty():
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"connected components did not settle in {max_rounds} rounds")
-
-
 def link_user_records(users: DataFrame) -> DataFrame:
     """One row per distinct user_id: cluster_id (smallest id of its cluster) and cluster_size."""
     ids = users.select("user_id").distinct()

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for. Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when it is measured to be small) and
@@ -70,3 +70,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder path below the shared checkpoint folder."""
     return f"{checkpoint_dir(spark)}/orderflow-work/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared work folder and return it read back.
+
+    The result has no lineage: a lost executor costs a read, not a recomputation,
+    and the optimizer starts from the size of the written files.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
