@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.joins import join_ids
-from orderflow.llm.text_kernels import mix, shingle_sets
+from orderflow.llm.text_kernels import in_chunks, mix, shingle_sets
 from orderflow.operators.components import connected_components
 from orderflow.session import written
 
@@ -53,7 +53,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         raise ValueError("percent must be from 80 to 100")
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches, "text"):
             yield _summaries(batch["doc_id"], shingle_sets(batch["text"], shingle_words))
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -140,7 +140,7 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_
                          .select("src", "dst"), "candidates")
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_chunks(batches, "text"):
             sets = [s.tobytes() for s in shingle_sets(batch["text"], shingle_words)]
             yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"])
 
