@@ -8,12 +8,12 @@ Two steps keep the posting lists short without losing a candidate:
 * prefix: a pair that collides ``MATCHES`` times also collides outside the
   ``MATCHES - 1`` most common pairs of either document, so those are not posted. This is
   what keeps a passage shared by many otherwise different documents out of the join.
-* skip: the first pass compares each posting list only with its smallest document. What
-  that already connects is skipped by the second pass, which compares a list's documents
-  across groups only. A large group of copies costs one comparison per document.
+* skip: the first pass compares each posting list only with its hub, the document whose
+  pairs are the most common ones: among edited copies, that is the text they come from. What
+  that already connects is skipped by the second pass, which compares the documents of a hub
+  across groups only.
 
-Every candidate is then decided on the two full shingle sets, and connected documents
-form a group. Documents with equal shingle sets are merged before anything is joined.
+Both passes decide on the two full shingle sets, and connected documents form a group. Documents with equal shingle sets are merged before anything is joined.
 
 ``MATCHES`` of ``COORDINATES`` is missed by a pair at the threshold of 0.8 with a
 probability of about one in a million, and by closer pairs far less often.
@@ -35,6 +35,7 @@ from orderflow.session import written
 
 COORDINATES = 32
 MATCHES = 14
+BLOCK_DOCS = 256
 _MULTIPLIERS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 _SUMMARY = "doc_id long, n_shingles long, set_a long, set_b long, signature array<int>"
 
@@ -96,35 +97,69 @@ def _summaries(ids: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
 def _links(distinct: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """(src, dst) links between distinct shingle sets that connect all that are similar."""
     postings = written(_postings(distinct), "postings")
-    hubs = postings.groupBy("k", "value").agg(F.min("doc").alias("hub"), F.max("doc").alias("last"))
-    to_hubs = (postings.join(hubs.where("hub < last").drop("last"), ["k", "value"])
+    rank = F.struct("weight", -F.col("doc"))
+    hubs = (postings.groupBy("k", "value").agg(F.max_by("doc", rank).alias("hub"), F.count(F.lit(1)).alias("n"))
+            .where("n > 1").drop("n"))
+    to_hubs = (postings.join(hubs, ["k", "value"])
                .where("doc <> hub").select(F.col("hub").alias("src"), F.col("doc").alias("dst")).distinct())
     first = _confirmed(to_hubs, distinct, texts, shingle_words, percent)
     groups = connected_components(first)
-    grouped = written(postings.join(groups, postings["doc"] == groups["node"], "left")
-                      .select("k", "value", "doc", F.coalesce("component", "doc").alias("component")),
-                      "grouped-postings")
-    open_lists = (grouped.groupBy("k", "value").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-                  .where("a <> b").select("k", "value"))
-    rest = grouped.join(open_lists, ["k", "value"])
-    other = rest.select("k", "value", F.col("doc").alias("dst"), F.col("component").alias("group"))
-    across = (rest.withColumnRenamed("doc", "src").join(other, ["k", "value"])
-              .where("component < group").select("src", "dst").distinct()
-              .join(to_hubs.select(F.least("src", "dst").alias("x"), F.greatest("src", "dst").alias("y")),
-                    (F.least("src", "dst") == F.col("x")) & (F.greatest("src", "dst") == F.col("y")), "left_anti"))
-    second = _confirmed(across, distinct, texts, shingle_words, percent)
-    return first.unionByName(second)
+    members = to_hubs.select(F.col("src").alias("hub"), F.col("dst").alias("doc")).unionByName(
+        to_hubs.select(F.col("src").alias("hub"), F.col("src").alias("doc")).distinct())
+    members = written(members.join(groups, members["doc"] == groups["node"], "left")
+                      .select("hub", "doc", F.coalesce("component", "doc").alias("component")), "hub-members")
+    return first.unionByName(_across_groups(members, texts, shingle_words, percent))
+
+
+def _across_groups(members: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(src, dst) links between documents of one hub that the first pass left in different groups.
+
+    The documents of a hub are dealt into blocks and compared block against block inside tasks,
+    so neither a group nor its pairs ever become rows of one task.
+    """
+    open_hubs = (members.groupBy("hub").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("a"),
+                                            F.max("component").alias("b")).where("n > 2 AND a <> b"))
+    blocks = F.ceil(F.col("n") / BLOCK_DOCS).cast("int")
+    placed = (members.join(open_hubs.select("hub", blocks.alias("blocks")), "hub")
+              .withColumn("own", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .select("hub", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "doc", "component"))
+    placed = written(placed, "blocks")
+    sets = _full_sets(placed.select("doc"), texts, shingle_words)
+
+    def compare(table: pa.Table) -> pa.Table:
+        docs, groups = (table[c].to_numpy() for c in ("doc", "component"))
+        own = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["shingles"]]
+        sizes = np.array([len(x) for x in own])
+        _, number, times = np.unique(np.concatenate(own), return_inverse=True, return_counts=True)
+        row, shared = np.repeat(np.arange(len(own)), sizes), times[number] > 1
+        row, column = row[shared], (np.cumsum(times > 1) - 1)[number[shared]]
+        common = np.zeros((len(own), len(own)), np.float32)
+        order = np.argsort(column, kind="stable")
+        for part in np.split(order, np.searchsorted(column[order], np.arange(4096, column.max(initial=0) + 1, 4096))):
+            held = np.zeros((len(own), 4096), np.float32)
+            held[row[part], column[part] % 4096] = 1
+            common += held @ held.T
+        alike = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        a, b = np.nonzero(alike & (groups[:, None] != groups))
+        one_each = np.unique(np.column_stack([a, groups[b]]), axis=0, return_index=True)[1]
+        return pa.table({"src": docs[a[one_each]], "dst": docs[b[one_each]]})
+
+    found = placed.join(sets, placed["doc"] == sets["id"]).select("hub", "i", "j", "doc", "component", "shingles")
+    return written(found.groupBy("hub", "i", "j").applyInArrow(compare, "src long, dst long"), "links-across")
 
 
 def _postings(distinct: DataFrame) -> DataFrame:
-    """(k, value, doc): each set under its pairs, without its ``MATCHES - 1`` most common ones."""
+    """(k, value, doc, weight): each set under its pairs, without its ``MATCHES - 1`` most common
+    ones; weight is how common its pairs are in all."""
     pairs = distinct.select(F.col("rep").alias("doc"), F.posexplode("signature").alias("k", "value"))
     shared = pairs.groupBy("k", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     ranked = (pairs.join(shared, ["k", "value"]).groupBy("doc")
               .agg(F.sort_array(F.collect_list(F.struct("n", "k", "value"))).alias("p")))
     prefix = F.slice("p", F.lit(1), F.size("p") - (MATCHES - 1))
-    return (ranked.where(F.size("p") >= MATCHES).select("doc", F.explode(prefix).alias("p"))
-            .select("p.k", "p.value", "doc"))
+    weight = F.aggregate("p", F.lit(0).cast("long"), lambda total, pair: total + pair["n"])
+    return (ranked.where(F.size("p") >= MATCHES).select("doc", weight.alias("weight"), F.explode(prefix).alias("p"))
+            .select("p.k", "p.value", "doc", "weight"))
 
 
 def _confirmed(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_words: int,
@@ -139,11 +174,6 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_
                          .where((100 * smaller >= percent * larger) & (collisions >= MATCHES))
                          .select("src", "dst"), "candidates")
 
-    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text"):
-            sets = [s.tobytes() for s in shingle_sets(batch["text"], shingle_words)]
-            yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"])
-
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -153,9 +183,20 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, texts: DataFrame, shingle_
                 keep.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["src", "dst"]).filter(pa.array(keep, pa.bool_()))
 
-    ids = written(candidates.select(F.explode(F.array("src", "dst")).alias("doc_id")).distinct(), "ids")
-    sets = written(join_ids(texts, ids, "doc_id").mapInArrow(to_sets, "id long, shingles binary")
-                   .dropDuplicates(["id"]), "shingle-sets")
+    sets = _full_sets(candidates.select(F.explode(F.array("src", "dst")).alias("doc")), texts, shingle_words)
     full = (candidates.join(sets.select(F.col("id").alias("src"), F.col("shingles").alias("x")), "src")
             .join(sets.select(F.col("id").alias("dst"), F.col("shingles").alias("y")), "dst"))
     return written(full.select("src", "dst", "x", "y").mapInArrow(compare, "src long, dst long"), "links")
+
+
+def _full_sets(docs: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+    """(id, shingles): the sorted shingle hashes of the documents in column ``doc``."""
+
+    def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_chunks(batches, "text"):
+            sets = [s.tobytes() for s in shingle_sets(batch["text"], shingle_words)]
+            yield pa.record_batch([batch["doc_id"], pa.array(sets, pa.binary())], ["id", "shingles"])
+
+    ids = written(docs.select(F.col("doc").alias("doc_id")).distinct(), "ids")
+    return written(join_ids(texts, ids, "doc_id").mapInArrow(to_sets, "id long, shingles binary")
+                   .dropDuplicates(["id"]), "shingle-sets")
