@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.decontamination import contaminated_documents
-from orderflow.llm.joins import checked_broadcast
+from orderflow.llm.joins import checked_broadcast, join_ids
 from orderflow.llm.near_duplicates import near_duplicate_groups
 from orderflow.llm.sharding import with_shards
 from orderflow.llm.source_mix import mix_plan, mix_rows, shard_count, source_targets, with_copies
@@ -40,8 +40,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group that shares 80% of its
-    five-word shingles."""
-    return _without(docs, near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "duplicates")
+    five-word shingles, once if its row repeats."""
+    left = _without(docs, near_duplicate_groups(docs).where("NOT kept").select("doc_id"), "duplicates")
+    again = written(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "again")
+    once = join_ids(left, again, "doc_id").dropDuplicates(["doc_id", "text"]).select(*docs.columns)
+    return left.join(checked_broadcast(again), "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +56,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents (twice at most) until each source has its share of words."""
     rows = mix_rows(docs, MIX_SEED, shard_count(docs), MIX_BLOCK_WORDS)
-    slim = written(rows.select("source", "size", "mix_shard", "mix_long", "mix_order"), "mix-rows")
-    targets = written(source_targets(slim.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
-    taken = with_copies(rows, mix_plan(slim, MIX_BLOCK_WORDS, targets)).where("copies > 0")
-    return (taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    slim = written(rows.select("source", "mix_size", "mix_shard", "mix_long", "mix_order"), "mix-rows")
+    targets = written(source_targets(slim.groupBy("source").agg(F.sum("mix_size").alias("source_size"))), "targets")
+    taken = with_copies(rows, mix_plan(slim, MIX_BLOCK_WORDS, targets)).where("mix_copies > 0")
+    return (taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies").cast("int"))))
             .select(*docs.columns))
 
 

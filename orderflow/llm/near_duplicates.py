@@ -47,7 +47,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     linked when 100 * |common shingles| >= percent * |all their shingles|; component_id is
     the smallest doc_id reachable over links and ``kept`` marks the document that carries
     it. NULL, empty and blank texts have no shingles and are linked with nothing. Rows that
-    repeat a doc_id stay as rows; a NULL doc_id is never linked and is kept.
+    repeat a doc_id stay as rows; where their texts differ, one of them stands for all. A NULL
+    doc_id is never linked and is kept.
     ``percent`` below 80 raises an error, because the signature is sized for 80 and more.
     """
     if not 80 <= percent <= 100:

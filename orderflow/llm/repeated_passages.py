@@ -14,6 +14,7 @@ with a smaller doc_id. Only strings that can occur twice are ever sorted:
    snippets than a shard holds runs over several; later ones look their strings up in the
    sorted strings of the earlier by binary search.
 
+Documents equal to an earlier one are settled before all that, by two hashes of the whole text.
 Repeats inside one task are settled there, and one of them stands for all in the shuffle, so a
 passage that is in every document costs one row per task.
 """
@@ -266,17 +267,29 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def _with(texts: DataFrame, found: DataFrame, on: list[str], keep_all: bool) -> DataFrame:
-    """``texts`` joined with ``found``. While the documents found are few, only their
-    texts are moved; the others pass by with NULL if ``keep_all``."""
+def _with(texts: DataFrame, found: DataFrame, on: list[str], keep_others: bool | None) -> DataFrame:
+    """``texts`` joined with ``found``; the others stay, with NULL, if ``keep_others``. None keeps
+    only the others. While few documents are found, only their texts are moved."""
     ids = found.select(*on)
     if ids.count() > BROADCAST_ROWS:
-        return texts.join(found, on, "left" if keep_all else "inner")
+        return texts.join(found, on, {True: "left", False: "inner", None: "left_anti"}[keep_others])
     few = F.broadcast(ids)
+    others = texts.join(few, on, "left_anti")
+    if keep_others is None:
+        return others
     joined = texts.join(few, on, "left_semi").join(found, on)
-    if not keep_all:
-        return joined
-    return joined.unionByName(texts.join(few, on, "left_anti"), allowMissingColumns=True)
+    return joined.unionByName(others, allowMissingColumns=True) if keep_others else joined
+
+
+def _copies(texts: DataFrame) -> DataFrame:
+    """(doc, body, cuts): documents whose whole text is that of a smaller one; cuts covers it all."""
+    rows = written(texts.select("doc", "body", F.xxhash64(F.lit(1), "text").alias("body2"),
+                                F.octet_length("text").cast("long").alias("size")).where(F.col("size") >= LENGTH), "texts")
+    same = ["body", "body2", "size"]
+    firsts = rows.groupBy(same).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    every = F.array(F.struct(F.lit(0).cast("long").alias("first"), F.col("size").alias("stop")))
+    return written(rows.join(firsts, same).where(F.col("doc") > F.col("first"))
+                   .select("doc", "body", every.alias("cuts")).dropDuplicates(["doc", "body"]), "copies")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -289,16 +302,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST - 1)).alias("doc"),
                         F.col("text").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("body"))
-    anchors = texts.select("doc", "text").mapInArrow(_anchors, "key long, anchor long, doc long")
+    copies = _copies(texts)
+    fresh = _with(texts, copies.select("doc", "body"), ["doc", "body"], None)
+    anchors = fresh.select("doc", "text").mapInArrow(_anchors, "key long, anchor long, doc long")
     shared = (anchors.repartition("key").sortWithinPartitions("key", "doc")
               .mapInArrow(_shared_anchors, "doc long, anchor long"))
     shared = written(shared.groupBy("doc").agg(F.collect_set("anchor").alias("anchors")), "shared-anchors")
-    cut = (_with(texts.select("doc", "body", "text"), shared, ["doc"], keep_all=False)
+    cut = (_with(fresh.select("doc", "body", "text"), shared, ["doc"], False)
            .mapInArrow(_cut_snippets, "key long, doc long, body long, start long, size long, snippet binary"))
     repeats = (cut.repartition("key").sortWithinPartitions("key", "doc")
                .mapInArrow(_repeats, "doc long, body long, first long, stop long"))
-    repeats = written(repeats.groupBy("doc", "body").agg(F.collect_list(F.struct("first", "stop")).alias("cuts")), "repeats")
-    return (_with(texts, repeats, ["doc", "body"], keep_all=True).select("doc_id", "text", "cuts")
+    repeats = written(repeats.groupBy("doc", "body").agg(F.collect_list(F.struct("first", "stop")).alias("cuts")).unionByName(copies), "repeats")
+    return (_with(texts, repeats, ["doc", "body"], True).select("doc_id", "text", "cuts")
             .mapInArrow(_strip, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

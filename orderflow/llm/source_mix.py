@@ -37,7 +37,7 @@ def apportion(parties: DataFrame, group: list[str], votes: str, seats: str) -> D
     missing or too many are settled on the quotients themselves.
     """
     whole = Window.partitionBy(*group)
-    share = F.col(votes) * F.col(seats) / F.sum(votes).over(whole)
+    share = F.try_divide(F.col(votes) * F.col(seats), F.sum(votes).over(whole))
     based = (parties.withColumn("_base", F.coalesce(F.floor(share + 0.5), F.lit(0)))
              .withColumn("_gap", F.when(F.sum(votes).over(whole) > 0, F.col(seats) - F.sum("_base").over(whole))
                          .otherwise(0).cast("long")))
@@ -76,10 +76,10 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> D
 
 
 def mix_rows(docs: DataFrame, seed: int, shards: int, block_words: int) -> DataFrame:
-    """``docs`` with what the plan looks at: size, shard, length class and seeded order."""
-    return (docs.withColumn("size", word_count(F.col("text")))
+    """``docs`` with what the plan looks at: mix_size, shard, length class and seeded order."""
+    return (docs.withColumn("mix_size", word_count(F.col("text")))
             .withColumn("mix_shard", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(shards)))
-            .withColumn("mix_long", F.col("size") > block_words)
+            .withColumn("mix_long", F.col("mix_size") > block_words)
             .withColumn("mix_order", F.xxhash64(F.lit(seed), "text", "doc_id")))
 
 
@@ -90,7 +90,7 @@ def mix_plan(rows: DataFrame, block_words: int, targets: DataFrame) -> DataFrame
     Documents longer than a block are chosen first and the shorter ones fill what is left,
     so a shard misses its quota by about half a short document.
     """
-    cells = rows.groupBy(*_CELL).agg(F.sum("size").alias("votes"))
+    cells = rows.groupBy(*_CELL).agg(F.sum("mix_size").alias("votes"))
     blocks = (F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words)
     seats = apportion(targets.withColumn("one", F.lit(0)).withColumn("seats", F.round(blocks)),
                       ["one"], "target", "seats").select("source", F.col("quota").alias("seats"))
@@ -101,14 +101,14 @@ def mix_plan(rows: DataFrame, block_words: int, targets: DataFrame) -> DataFrame
     quotas = written(quotas.withColumn("passes", passes)
                      .withColumn("rest", words - F.col("passes") * F.col("votes")), "quotas")
     order = Window.partitionBy(*_CELL, "mix_long").orderBy("mix_order")
-    slim = rows.select(*_CELL, "size", "mix_long", "mix_order")
-    sums = (slim.withColumn("until", F.sum("size").over(order.rangeBetween(Window.unboundedPreceding, 0)))
-            .withColumn("middle", F.col("until") - F.col("size") / 2))
-    both = (slim.groupBy(*_CELL).agg(F.coalesce(F.sum(F.when(F.col("mix_long"), F.col("size"))), F.lit(0))
+    slim = rows.select(*_CELL, "mix_size", "mix_long", "mix_order")
+    sums = (slim.withColumn("until", F.sum("mix_size").over(order.rangeBetween(Window.unboundedPreceding, 0)))
+            .withColumn("middle", F.col("until") - F.col("mix_size") / 2))
+    both = (slim.groupBy(*_CELL).agg(F.coalesce(F.sum(F.when(F.col("mix_long"), F.col("mix_size"))), F.lit(0))
                                      .alias("long_words")))
     same_cell = lambda a, b: a["source"].eqNullSafe(b["source"]) & (a["mix_shard"] == b["mix_shard"])
     placed = written(sums.join(checked_broadcast(quotas), same_cell(sums, quotas))
-                     .select(sums["source"], sums["mix_shard"], "size", "mix_long", "mix_order", "middle",
+                     .select(sums["source"], sums["mix_shard"], "mix_size", "mix_long", "mix_order", "middle",
                              "passes", "rest", "votes"), "placed")
     share = both.join(quotas, same_cell(both, quotas)).select(
         both["source"], both["mix_shard"],
@@ -116,7 +116,7 @@ def mix_plan(rows: DataFrame, block_words: int, targets: DataFrame) -> DataFrame
     longs = placed.where("mix_long")
     longs = (longs.join(share, same_cell(longs, share)).where("middle <= for_long")
              .groupBy(longs["source"], longs["mix_shard"])
-             .agg(F.max("mix_order").alias("cut"), F.sum("size").alias("long_taken")))
+             .agg(F.max("mix_order").alias("cut"), F.sum("mix_size").alias("long_taken")))
     longs = written(longs, "long-cuts")
     shorts = placed.where("NOT mix_long")
     shorts = (shorts.join(longs, same_cell(shorts, longs), "left")
@@ -130,13 +130,13 @@ def mix_plan(rows: DataFrame, block_words: int, targets: DataFrame) -> DataFrame
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """``rows`` (from ``mix_rows``) with ``copies``: how many times the mix takes each, 0 to 2."""
+    """``rows`` (from ``mix_rows``) with ``mix_copies``: how many times the mix takes each, 0 to 2."""
     plan = checked_broadcast(plan.select(*(F.col(c).alias(f"_{c}") for c in plan.columns)))
     match = (F.col("source").eqNullSafe(F.col("_source")) & (F.col("mix_shard") == F.col("_mix_shard"))
              & (F.col("mix_long") == F.col("_mix_long")))
     more = F.coalesce((F.col("mix_order") <= F.col("_cut")).cast("int"), F.lit(0))
     return (rows.join(plan, match, "left")
-            .withColumn("copies", F.least(F.coalesce("_passes", F.lit(0)) + more, F.lit(2)))
+            .withColumn("mix_copies", F.least(F.coalesce("_passes", F.lit(0)) + more, F.lit(2)))
             .drop(*plan.columns))
 
 
@@ -148,11 +148,12 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 1000) -> Dat
     """
     slim = docs.select(F.col("doc_id").cast("long"), "text", "source")
     rows = written(mix_rows(slim, seed, shard_count(docs), block_words).drop("text"), "mix-rows")
-    targets = written(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))), "targets")
+    targets = written(source_targets(rows.groupBy("source").agg(F.sum("mix_size").alias("source_size"))), "targets")
     taken = with_copies(rows, mix_plan(rows, block_words, targets))
     aims = checked_broadcast(targets.withColumnRenamed("source", "_source"))
     return (taken.join(aims, taken["source"].eqNullSafe(F.col("_source")), "left")
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+            .select("doc_id", F.col("mix_size").alias("size"), "source_size", "target",
+                    (F.col("mix_size") * F.col("mix_copies")).alias("taken")))
 
 
 def shard_count(docs: DataFrame) -> int:

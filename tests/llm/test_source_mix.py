@@ -50,7 +50,7 @@ def test_targets_match_repeated_resharing(spark):
 def test_taken_words_come_near_the_targets_and_repeat(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(["w"] * int(rng.expovariate(1 / 200))), rng.choice(["a", "a", "a", "b", "c", None]))
-            for i in range(3000)] + [(None, None, "a"), (1, "w", "d"), (1, "w", "d")]
+            for i in range(3000)] + [(None, None, "a"), (1, "w", "d"), (1, "w", "d"), (2, "", "e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("size", F.lit("x"))
     got = mix_sources(docs).collect()
     assert len(got) == len(rows) and sorted(map(str, got)) == sorted(map(str, mix_sources(docs.repartition(3)).collect()))
