@@ -104,13 +104,16 @@ def _reason(checks: dict[str, Column]) -> Column:
 
 
 def _event_fields(payload: Column) -> list[Column]:
-    seconds_exact = _get(payload, "timestamp", "decimal(18,6)")
+    seconds_exact = _get(payload, "timestamp", "decimal(38,6)")
+    # Microseconds since 1970 must fit a bigint; what lies beyond has no event time.
+    storable = F.abs(seconds_exact) < F.lit(9_223_372_036_854)
     return [
         _get(payload, "user_id", "bigint").alias("user_id"),
         _get(payload, "event_type", "string").alias("event_type"),
         _get(payload, "message", "string").alias("message"),
         _get(payload, "timestamp", "double").alias("event_seconds"),
-        F.timestamp_micros((seconds_exact * F.lit(1_000_000)).cast("bigint")).alias("event_time"),
+        F.when(storable, F.timestamp_micros(
+            (seconds_exact.cast("decimal(19,6)") * F.lit(1_000_000)).cast("bigint"))).alias("event_time"),
     ]
 
 

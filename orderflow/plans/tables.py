@@ -121,12 +121,15 @@ def checked_append_orders(batch: DataFrame, target_path: str, users: DataFrame,
                           products: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """Append ``batch`` to the orders table at ``target_path`` only if it keeps every rule.
 
-    The batch is validated against itself and the parents first; one NULL or
-    repeated order_id, or one reference to a missing parent, rejects it whole
-    and nothing is written. Returns the table afterwards and the violation counts.
+    The batch is validated against itself, the stored orders and the parents first;
+    one NULL, repeated or already stored order_id, or one reference to a missing
+    parent, rejects it whole and nothing is written. Returns the table afterwards
+    and the violation counts.
     """
     spark = batch.sparkSession
     violations = integrity.batch_violations(batch, users, products)
+    stored = read_back(spark, target_path, "shop_orders").select("order_id")
+    violations["existing_order_id"] = batch.join(stored, "order_id", "left_semi").count()
     if not any(violations.values()):
         batch.select(*schemas.SHOP_ORDERS.fieldNames()).write.mode("append").parquet(target_path)
     return read_back(spark, target_path, "shop_orders"), violations

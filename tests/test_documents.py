@@ -151,3 +151,10 @@ def test_upsert_actions_match_a_brute_force_merge(spark, sf001, out_dir):
             assert g[2] == code
         else:
             assert UUID4.match(g[2])
+
+
+def test_document_ids_are_unique_across_partitions(spark):
+    from orderflow.functions.codes import new_doc_id
+
+    ids = [r[0] for r in spark.range(20000).repartition(7).select(new_doc_id(1_700_000_000)).collect()]
+    assert len(set(ids)) == 20000 and {(len(i), i[:8]) for i in ids} == {(24, "6553f100")}

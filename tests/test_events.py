@@ -8,6 +8,8 @@ import unicodedata
 import pytest
 
 from orderflow import schemas
+from pyspark.sql import functions as F
+
 from orderflow.functions.events import decode_records
 from orderflow.operators import events, logs
 from orderflow.plans import publishing
@@ -134,3 +136,11 @@ def test_salting_hot_users_changes_nothing(spark):
     salted = sorted(tuple(r) for r in events.with_users(ev, users, hot_users=[1],
                                                         salt_buckets=4).collect())
     assert plain == salted and len(plain) == 83
+
+
+def test_event_times_far_from_now(spark):
+    values = {"1000000000000": 1_000_000_000_000_000_000, "-12.5": -12_500_000, "99999999999999": None, "1e300": None}
+    rows = [(f'{{"timestamp": {v}}}'.encode(), v) for v in values]
+    records = spark.createDataFrame(rows, "value binary, name string").withColumn("timestamp", F.current_timestamp())
+    got = decode_records(records).select("name", "valid", F.unix_micros("event_time").alias("t")).collect()
+    assert {r["name"]: r["t"] for r in got} == values and all(r["valid"] for r in got)

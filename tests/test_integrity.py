@@ -50,6 +50,9 @@ def test_checked_append_is_all_or_nothing(spark, out_dir):
     good = spark.createDataFrame([(1, 1, 10, t), (2, None, None, None)], schemas.SHOP_ORDERS)
     result, violations = table_plans.checked_append_orders(good, target, users, products)
     assert result.count() == 2 and not any(violations.values())
+    again, violations = table_plans.checked_append_orders(good, target, users, products)
+    assert violations["existing_order_id"] == good.count() and again.count() == good.count()
+
 
 
 def test_quarantine_keeps_every_distinct_row_once(spark, out_dir):
