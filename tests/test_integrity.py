@@ -54,7 +54,6 @@ def test_checked_append_is_all_or_nothing(spark, out_dir):
     assert violations["existing_order_id"] == good.count() and again.count() == good.count()
 
 
-
 def test_quarantine_keeps_every_distinct_row_once(spark, out_dir):
     users, products = _parents(spark)
     t = dt.datetime(2024, 1, 1)
