@@ -126,6 +126,22 @@ def may_change_under_nfc(text: Column) -> Column:
     return text.rlike(BEYOND_LATIN) & text.rlike(NFC_SENSITIVE_CLASS)
 
 
+def compose(text: Column) -> Column:
+    """Text in Unicode NFC; text that NFC leaves alone never reaches Python."""
+    changes = may_change_under_nfc(text)
+    # Spark runs the normalizer on every row, so rows it would not change hand it NULL.
+    return F.when(changes, nfc(F.when(changes, text))).otherwise(text)
+
+
+def message_pattern(text: Column) -> Column:
+    """A message with each number as ``#`` and each run of white space as one space.
+
+    The text is composed to NFC and has no space at either end. NULL stays NULL.
+    """
+    numberless = F.regexp_replace(compose(text), "[0-9]+", "#")
+    return F.trim(F.regexp_replace(numberless, r"(?U)\s+", " "))
+
+
 def normalize_term(term: str) -> str:
     """The search term composed to NFC (lower-casing happens in Spark)."""
     return unicodedata.normalize("NFC", term)
@@ -141,11 +157,8 @@ def word_match(text: Column, term: str) -> tuple[Column, Column]:
     that NFC could change. Only pre-filtered rows reach the Python normalizer.
     """
     nterm = F.lower(F.lit(normalize_term(term)))
-    changes = may_change_under_nfc(text)
-    prefilter = text.isNotNull() & (F.contains(F.lower(text), nterm) | changes)
-    # The normalizer sees every pre-filtered row, so rows NFC leaves alone pass it NULL.
-    composed = F.when(changes, nfc(F.when(changes, text))).otherwise(text)
-    words = F.regexp_extract_all(F.lower(composed), F.lit(WORD_PATTERN), 0)
+    prefilter = text.isNotNull() & (F.contains(F.lower(text), nterm) | may_change_under_nfc(text))
+    words = F.regexp_extract_all(F.lower(compose(text)), F.lit(WORD_PATTERN), 0)
     return prefilter, F.array_contains(words, nterm)
 
 

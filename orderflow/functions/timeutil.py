@@ -57,11 +57,6 @@ def run_label(run_time) -> str:
     return as_utc(run_time).strftime("%Y%m%d%H%M%S")
 
 
-def label_of(ts: Column) -> Column:
-    """Column form of ``run_label`` (the session must be on UTC)."""
-    return F.date_format(ts, "yyyyMMddHHmmss")
-
-
 def utc_literal(value) -> Column:
     """A TIMESTAMP literal for a UTC parameter."""
     return F.timestamp_micros(F.lit(int(as_utc(value).timestamp() * 1_000_000)))

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timeutil import ntz_literal, run_label, utc_literal
-from orderflow.operators import (activity, documents, events, integrity, level_model, linkage, logs,
-                                 lookups, normalize, reports, volume)
-from orderflow.plans import layout, publishing, snapshots, user_load
+from orderflow.operators import (activity, documents, error_context as error_contexts, events, integrity,
+                                 level_model, linkage, logs, lookups, normalize, reports, retention, volume)
+from orderflow.plans import external, layout, migration, publishing, snapshots, user_load
 from orderflow.plans import tables as table_plans
 from orderflow.session import use_utc, work_path
 from orderflow.sources import relational
-from orderflow.sources.catalog import Tables, read_optional, read_table, table_path
+from orderflow.sources.catalog import Tables, path_exists, read_optional, read_stored, read_table, table_path
 from orderflow.sources.topic import read_topic, read_topic_stream
 from orderflow.streaming import ingest
 
@@ -119,9 +119,12 @@ def product_by_name(spark: SparkSession, tables_dir: str, name: str | None = Non
 
 
 def orders_between(spark: SparkSession, tables_dir: str, lo: str = RANGE_LO,
-                   hi: str = RANGE_HI) -> DataFrame:
+                   hi: str = RANGE_HI, layout_dir: str | None = None) -> DataFrame:
+    """Orders dated in [lo, hi]; with the output folder of ``write_clustered_orders``, the lookup
+    reads its orders and skips the files of other days."""
     t = _tables(spark, tables_dir)
-    return lookups.orders_between(t.shop_orders, ntz_literal(lo), ntz_literal(hi))
+    orders = t.shop_orders if layout_dir is None else spark.read.parquet(f"{layout_dir}/orders")
+    return lookups.orders_between(orders, ntz_literal(lo), ntz_literal(hi))
 
 
 # Integrity -------------------------------------------------------------------
@@ -146,16 +149,24 @@ def integrity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return integrity.integrity_summary(t.shop_users, t.shop_products, t.shop_orders)
 
 
-def checked_append_orders(spark: SparkSession, tables_dir: str,
-                          target_path: str | None = None) -> DataFrame:
-    """Append shop_orders as one checked batch to an orders table (new and empty by default)."""
+def checked_append_orders(spark: SparkSession, tables_dir: str, target_path: str | None = None,
+                          violations_path: str | None = None) -> DataFrame:
+    """Append shop_orders as one checked batch to an orders table (new and empty by default).
+
+    The number of violations per rule is appended to the table at ``violations_path``.
+    """
     t = _tables(spark, tables_dir)
     if target_path is None:
         target_path = work_path(spark, "orders")
         table_plans.create_table(spark, target_path, "shop_orders")
     result, violations = table_plans.checked_append_orders(
         t.shop_orders, target_path, t.shop_users, t.shop_products)
-    log.info("checked append to %s: violations %s", target_path, violations)
+    violations_path = violations_path or work_path(spark, "append-violations")
+    (spark.createDataFrame([(target_path, rule, n) for rule, n in violations.items()],
+                           "target string, rule string, violations bigint")
+     .coalesce(1).write.mode("append").parquet(violations_path))
+    if any(violations.values()):
+        log.warning("append to %s refused, see %s", target_path, violations_path)
     return result
 
 
@@ -228,6 +239,22 @@ def append_new_products(spark: SparkSession, tables_dir: str,
     return table_plans.append_new_rows(fresh, products_path, "shop_products", "product_id", start)
 
 
+def migrate_flat_orders(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the flat orders into the users, products and orders tables of ``out_dir``.
+
+    Tables that ``out_dir`` (a fresh folder by default) lacks are first copied there from
+    ``tables_dir``. Returns which order each legacy order became.
+    """
+    out_dir = out_dir or work_path(spark, "migrated")
+    paths = [f"{out_dir}/{name}" for name in table_plans.RELATIONAL]
+    for name, path in zip(table_plans.RELATIONAL, paths):
+        if not path_exists(spark, f"{path}/_SUCCESS"):
+            read_table(spark, tables_dir, name).write.parquet(path)
+    users, products, orders = paths
+    return migration.migrate_flat_orders(_tables(spark, tables_dir).flat_orders, users, products, orders,
+                                         f"{out_dir}/order_moves")
+
+
 # Event topic -----------------------------------------------------------------
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,9 +324,7 @@ def user_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -
 
 def events_with_users_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
-    records = _records(spark, tables_dir)
-    return events.with_users(events.decode_events(records), t.shop_users,
-                             events.hot_user_ids(records))
+    return events.with_users(events.decode_events(_records(spark, tables_dir)), t.shop_users)
 
 
 def event_volume_anomalies(spark: SparkSession, tables_dir: str, history_hours: int = 24,
@@ -312,7 +337,7 @@ def event_volume_anomalies(spark: SparkSession, tables_dir: str, history_hours:
     over the whole topic.
     """
     if hourly_counts_dir is not None:
-        counts = spark.read.parquet(hourly_counts_dir)
+        counts = ingest.closed_hours(spark, hourly_counts_dir)
         return (volume.score_hours(counts, history_hours, min_history, threshold)
                 .where(F.col("status").isNotNull()))
     return volume.volume_anomalies(_records(spark, tables_dir), history_hours, min_history,
@@ -325,6 +350,16 @@ def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                   _records(spark, tables_dir), t.app_logs)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers of each starting month who order again in later months."""
+    return retention.customer_retention(_tables(spark, tables_dir).shop_orders)
+
+
+def error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the user of each error log did last before it."""
+    return error_contexts.error_context(_tables(spark, tables_dir).app_logs, _records(spark, tables_dir))
+
+
 # Application logs ------------------------------------------------------------
 
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,6 +382,11 @@ def repeated_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return logs.repeated_logs(_tables(spark, tables_dir).app_logs)
 
 
+def log_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log messages that differ only in their numbers, as patterns with volume and time span."""
+    return logs.log_patterns(_tables(spark, tables_dir).app_logs)
+
+
 def log_level_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a level model on the records with a canonical level and label every record."""
     return level_model.label_logs(_tables(spark, tables_dir).app_logs)
@@ -389,6 +429,14 @@ def user_document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents.document_duplicates(_tables(spark, tables_dir).users_transformed)
 
 
+def compact_user_history(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write one row per change of a user's name or e-mail instead of one document per load."""
+    out_path = out_path or work_path(spark, "user-history")
+    (documents.document_history(_tables(spark, tables_dir).users_transformed)
+     .write.mode("errorifexists").parquet(out_path))
+    return spark.read.parquet(out_path)
+
+
 # Streams over the event topic -------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str, base: str | None) -> tuple[str, str]:
@@ -412,8 +460,7 @@ def ingest_counts(spark: SparkSession, tables_dir: str, base_dir: str | None = N
     """Totals per topic partition after the whole topic was consumed as a stream."""
     data, checkpoint = _stream_dirs(spark, "ingest-counts", base_dir)
     ingest.run_to_end(ingest.start_counts(_record_stream(spark, tables_dir), data, checkpoint))
-    return spark.read.parquet(data).select("partition", "received", "indexed", "rejected",
-                                           "min_offset", "max_offset")
+    return ingest.total_counts(spark, data)
 
 
 def dedupe_event_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
@@ -425,18 +472,33 @@ def dedupe_event_stream(spark: SparkSession, tables_dir: str, base_dir: str | No
 def events_with_users(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     data, checkpoint = _stream_dirs(spark, "events-with-users", base_dir)
     users = _tables(spark, tables_dir).shop_users
-    hot = events.hot_user_ids(_records(spark, tables_dir))
-    ingest.run_to_end(ingest.start_enrich(_record_stream(spark, tables_dir), users, data,
-                                          checkpoint, hot_users=hot))
+    ingest.run_to_end(ingest.start_enrich(_record_stream(spark, tables_dir), users, data, checkpoint))
     return spark.read.parquet(data).select("partition", "offset", "user_id", "event_type",
                                            "event_time", "name", "email", "known_user")
 
 
+def load_search_index(spark: SparkSession, tables_dir: str, index: external.Store | None = None,
+                      rejects: external.Store | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Stream the valid events of the topic into a search index; return the documents it holds.
+
+    By default the index is a fresh folder of JSON files, and the other records go to Parquet.
+    """
+    base = work_path(spark, "search-index")
+    index = index or external.Store(f"{base}/index")
+    rejects = rejects or external.Store(f"{base}/rejects", "parquet")
+    ingest.run_to_end(external.start_search_index(_record_stream(spark, tables_dir), index, rejects,
+                                                  checkpoint or f"{base}/checkpoint"))
+    return index.read(spark, external.INDEX_DOCUMENT)
+
+
 def event_activity_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Hourly counts by type as the live stream emits them (closed hours only)."""
     data, checkpoint = _stream_dirs(spark, "event-activity", base_dir)
-    ingest.run_to_end(ingest.start_hourly_activity(_record_stream(spark, tables_dir), data, checkpoint))
-    return spark.read.parquet(data)
+    query = ingest.run_to_end(
+        ingest.start_hourly_activity(_record_stream(spark, tables_dir), data, checkpoint))
+    if late := ingest.late_drops(query):
+        log.warning("%d late rows are missing from the hourly counts", late)
+    return ingest.closed_hours(spark, data)
 
 
 def user_sessions_from_stream(spark: SparkSession, tables_dir: str, gap_minutes: int = 30,
@@ -445,7 +507,7 @@ def user_sessions_from_stream(spark: SparkSession, tables_dir: str, gap_minutes:
     data, checkpoint = _stream_dirs(spark, "session-events", base_dir)
     ingest.run_to_end(ingest.start_session_events(_record_stream(spark, tables_dir), data,
                                                   checkpoint))
-    return events.sessions(spark.read.parquet(data).drop("batch_id"), gap_minutes)
+    return events.sessions(spark.read.parquet(data), gap_minutes)
 
 
 # Extract, layout and audit ----------------------------------------------------
@@ -466,11 +528,15 @@ def write_clustered_orders(spark: SparkSession, tables_dir: str,
         "order_id", "user_id", "product_id", "order_date", "order_day")
 
 
-def audit_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Files each of the four indexed lookups must read in a freshly clustered layout."""
+def audit_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                 num_files: int = 16) -> DataFrame:
+    """Files each of the four indexed lookups must read in a freshly clustered layout.
+
+    Each table is written as ``num_files`` files, so that small tables too show what is skipped.
+    """
     t = _tables(spark, tables_dir)
     out_dir = out_dir or work_path(spark, "clustered")
-    paths = layout.write_clustered(t.shop_orders, t.shop_users, t.shop_products, out_dir)
+    paths = layout.write_clustered(t.shop_orders, t.shop_users, t.shop_products, out_dir, num_files)
     users, products = t.shop_users, t.shop_products
     return layout.audit_layout(
         spark, paths,
@@ -485,10 +551,11 @@ def audit_layout(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 RUN_TIME = "2024-07-01T03:00:00+00:00"
 RELATIONAL = table_plans.RELATIONAL
 COLLECTIONS = table_plans.COLLECTIONS
+SNAPSHOT_GROUPS = {"tables": RELATIONAL, "collections": COLLECTIONS}
 
 
 def _sources(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame]:
-    return {n: read_optional(spark, tables_dir, n) for n in names}
+    return {n: read_stored(spark, tables_dir, n) for n in names}
 
 
 def snapshot_tables(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
@@ -497,7 +564,7 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, run_time: str = RUN_TI
     use_utc(spark)
     root = root or work_path(spark, "snapshots")
     return snapshots.take_snapshot(spark, _sources(spark, tables_dir, RELATIONAL), root,
-                                   run_label(run_time))
+                                   run_label(run_time), "tables")
 
 
 def snapshot_collections(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
@@ -506,30 +573,44 @@ def snapshot_collections(spark: SparkSession, tables_dir: str, run_time: str = R
     use_utc(spark)
     root = root or work_path(spark, "snapshots")
     return snapshots.take_snapshot(spark, _sources(spark, tables_dir, COLLECTIONS), root,
-                                   run_label(run_time))
+                                   run_label(run_time), "collections")
 
 
 def verify_snapshot(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
                     root: str | None = None) -> DataFrame:
-    """Compare a stored snapshot with its sources, row for row.
+    """Compare the snapshots of tables and collections under a label with their sources, row for row.
 
-    With no ``root``, first takes the snapshot of the five stores into a fresh folder.
+    With no ``root``, first takes both snapshots into a fresh folder.
     """
     use_utc(spark)
     label = run_label(run_time)
-    names = RELATIONAL + COLLECTIONS
     if root is None:
         root = work_path(spark, "snapshots")
-        snapshots.take_snapshot(spark, _sources(spark, tables_dir, names), root, label)
-    parts = [snapshots.compare_tables(read_optional(spark, tables_dir, n),
-                                      snapshots.read_snapshot(spark, root, label, n), n)
-             for n in names]
+        snapshot_tables(spark, tables_dir, run_time, root)
+        snapshot_collections(spark, tables_dir, run_time, root)
+    parts = [snapshots.compare_tables(source, snapshots.read_snapshot(spark, root, label, group, n), n)
+             for group, names in SNAPSHOT_GROUPS.items()
+             for n, source in _sources(spark, tables_dir, names).items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def load_document_store(spark: SparkSession, tables_dir: str, run_id: str = "20240701030000",
+                        store: external.Store | None = None) -> DataFrame:
+    """Load the transformed users into a document store; return all documents it then holds.
+
+    By default the store is a fresh folder of JSON files.
+    """
+    store = store or external.Store(work_path(spark, "document-store"))
+    users = _tables(spark, tables_dir).shop_users
+    if users.isEmpty():
+        return spark.createDataFrame([], external.USER_DOCUMENT).withColumnRenamed("_id", "doc_id")
+    external.load_user_documents(users, store, run_id)
+    return store.read(spark, external.USER_DOCUMENT).withColumnRenamed("_id", "doc_id")
+
+
 def run_user_etl(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
                  collection_path: str | None = None, on_null: str = "keep") -> DataFrame:
     """Extract all users, transform them and append the documents; return this run's documents.
@@ -549,19 +630,23 @@ def snapshot_then_etl(spark: SparkSession, tables_dir: str, run_time: str = RUN_
     """Snapshot tables, then collections, and load users only when both verified.
 
     Both snapshots share the run's label. A retry of the same label reuses the
-    completed snapshots and reruns the load, which replaces that run's documents.
+    completed snapshots and reruns the load, which replaces that run's documents. With
+    ``collection_path``, the collection copied is the one there, as it is before the load.
     """
     use_utc(spark)
     label = run_label(run_time)
     root = root or work_path(spark, "snapshots")
     report = []
     ok = True
-    for step, names in (("snapshot_tables", RELATIONAL), ("snapshot_collections", COLLECTIONS)):
+    for group, names in SNAPSHOT_GROUPS.items():
+        step = f"snapshot_{group}"
         try:
-            manifest = snapshots.completed_manifest(spark, root, label, step)
+            manifest = snapshots.completed_manifest(spark, root, label, group)
             if manifest is None:
-                manifest = snapshots.take_snapshot(spark, _sources(spark, tables_dir, names), root,
-                                                   label, step)
+                sources = _sources(spark, tables_dir, names)
+                if "users_transformed" in sources and collection_path and path_exists(spark, collection_path):
+                    sources["users_transformed"] = spark.read.parquet(collection_path)
+                manifest = snapshots.take_snapshot(spark, sources, root, label, group)
             for r in manifest.collect():
                 report.append((step, r["table_name"], int(r["row_count"]),
                                "ok" if r["verified"] else "failed"))

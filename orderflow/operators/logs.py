@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions.text import normalize_level, search_text
+from orderflow.functions.text import message_pattern, normalize_level, search_text
 from orderflow.functions.timeutil import utc_date
 
 LOG_COLUMNS = ["doc_id", "user_id", "timestamp", "level", "message"]
@@ -70,6 +70,31 @@ def repeated_logs(logs: DataFrame) -> DataFrame:
             .select(*fields, "n_copies", "first_doc_id"))
 
 
+def log_patterns(logs: DataFrame) -> DataFrame:
+    """Per message pattern (see ``functions.text.message_pattern``): volume, errors, users, time span.
+
+    Messages that differ only in numbers, spacing or Unicode form share a pattern. NULL
+    messages are a pattern of their own.
+    """
+    is_error = normalize_level(F.col("level")) == F.lit("ERROR")
+    return (logs.select(message_pattern(F.col("message")).alias("pattern"), "user_id", "timestamp",
+                        is_error.alias("is_error"))
+            .groupBy("pattern")
+            .agg(F.count(F.lit(1)).alias("n_logs"), F.count_if("is_error").alias("n_errors"),
+                 F.countDistinct("user_id").alias("n_users"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+
+
+LOG_PATTERNS_SQL = """
+SELECT trim(regexp_replace(regexp_replace(nfc_normalize(message), '[0-9]+', '#', 'g'),
+         '[\\s\\x0B\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+',
+         ' ', 'g')) AS pattern,
+       COUNT(*) AS n_logs,
+       COUNT(*) FILTER (WHERE upper(regexp_replace(level, '^\\s+|\\s+$', '', 'g')) = 'ERROR') AS n_errors,
+       COUNT(DISTINCT user_id) AS n_users, MIN("timestamp") AS first_seen, MAX("timestamp") AS last_seen
+FROM app_logs GROUP BY 1
+"""
+
 LOG_LEVEL_COUNTS_SQL = """
 SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS log_date,
        upper(regexp_replace(level, '^\\s+|\\s+$', '', 'g')) AS level,

@@ -21,14 +21,9 @@ TARGET_FILE_BYTES = 256 * 1024 * 1024
 
 
 def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Files to write: the optimizer's size estimate over ``target_bytes``.
-
-    Never fewer than the session's shuffle partitions, so even a small table is
-    split into enough ranges for lookups to skip most of them.
-    """
-    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Files to write: the optimizer's size estimate over ``target_bytes``, one at least."""
     size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return max(floor, -(-size // target_bytes))
+    return max(1, -(-size // target_bytes))
 
 
 def clustered(df: DataFrame, *cols: str, num_files: int | None = None) -> DataFrame:
@@ -36,8 +31,8 @@ def clustered(df: DataFrame, *cols: str, num_files: int | None = None) -> DataFr
 
     The file count is explicit (default: ``file_count``), so adaptive execution
     does not merge the ranges into a few wide files. Range boundaries come from
-    a sample of the sort keys, so a day holding a third of the orders is still
-    split into many files by its timestamps.
+    a sample of the sort keys, so with a key as the last column even a day, a name
+    or a NULL that many rows share is split into many files.
     """
     if not num_files:
         num_files = file_count(df)
@@ -49,12 +44,12 @@ def write_clustered(orders: DataFrame, users: DataFrame, products: DataFrame, ou
     """Write orders by date, users by name and products by product name; every row kept."""
     paths = {t: f"{out_dir.rstrip('/')}/{t}" for t in ("orders", "users", "products")}
     (clustered(orders.withColumn("order_day", F.to_date("order_date")),
-               "order_day", "order_date", num_files=num_files)
+               "order_day", "order_date", "order_id", num_files=num_files)
      .write.mode("errorifexists").parquet(paths["orders"]))
-    (clustered(users, "name", num_files=num_files)
+    (clustered(users, "name", "user_id", num_files=num_files)
      .write.mode("errorifexists").option("parquet.bloom.filter.enabled#email", "true")
      .parquet(paths["users"]))
-    (clustered(products, "product_name", num_files=num_files)
+    (clustered(products, "product_name", "product_id", num_files=num_files)
      .write.mode("errorifexists").parquet(paths["products"]))
     return paths
 

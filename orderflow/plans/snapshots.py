@@ -1,24 +1,24 @@
 """Labelled, verified, immutable copies of tables and collections.
 
-A snapshot lives at ``<root>/<label>/<table>`` with a manifest at
-``<root>/<label>/_manifest`` written last: a snapshot without a manifest is
-incomplete and ignored. A label already used is refused, never overwritten.
-
-Verification reads each copy back and compares it with the source in one pass
-per side: row count plus two order-independent 64-bit hash sums over the JSON
-text of every row (a multiset fingerprint; a variant value cannot be hashed
-directly, its JSON text can). ``compare_tables`` gives the exact multiset
-difference with one shuffle over both sides.
+Tables are copied in groups, and a label can hold one snapshot of each group. Every attempt
+at a snapshot writes to a folder of its own, ``<root>/<label>/<group>/<attempt>/<table>``, and
+its manifest last. An attempt without a manifest is ignored, so a crashed run never blocks its
+label; a label whose group is complete is refused, never overwritten.
+
+The source's row count and checksum are taken while it is written, and compared with those of
+the copy read back: the number of rows and two order-independent sums of 64-bit hashes over
+the JSON text of every row. ``compare_tables`` gives the exact multiset difference with one
+shuffle over both sides.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orderflow.sources.catalog import path_exists
-
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -27,6 +27,9 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("checksum", T.StringType()),
     T.StructField("verified", T.BooleanType()),
 ])
+# Times to the microsecond, as they are stored; Spark's default text stops at milliseconds.
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class SnapshotExistsError(RuntimeError):
@@ -37,69 +40,78 @@ class SnapshotNotVerifiedError(RuntimeError):
     """Raised when a copy read back differs from its source."""
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, path)
+def _fingerprint_columns(columns: list[str]) -> list[F.Column]:
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), _EXACT_TIMES)
+    total = lambda h: F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).cast("string")
+    return [F.count(F.lit(1)).alias("n"), total(F.xxhash64(text)).alias("a"),
+            total(F.xxhash64(F.concat(text, F.lit("#")))).alias("b")]
+
+
+def _checksum(row: dict) -> tuple[int, str]:
+    low = 2**64 - 1
+    return int(row["n"]), f"{row['n']}:{int(row['a']) & low:016x}{int(row['b']) & low:016x}"
 
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
     """(row count, order-independent checksum) of a table, in one pass."""
-    text = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    h1 = F.xxhash64(text).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.concat(text, F.lit("#"))).cast("decimal(38,0)")
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h1).alias("a"), F.sum(h2).alias("b")).first()
-    a = 0 if row["a"] is None else int(row["a"])
-    b = 0 if row["b"] is None else int(row["b"])
-    return int(row["n"]), f"{row['n']}:{a & (2**64 - 1):016x}{b & (2**64 - 1):016x}"
+    return _checksum(df.agg(*_fingerprint_columns(df.columns)).first().asDict())
 
 
-def snapshot_dir(root: str, label: str, group: str | None = None) -> str:
-    base = f"{root.rstrip('/')}/{label}"
-    return f"{base}/{group}" if group else base
+def _same_schema(a: DataFrame, b: DataFrame) -> bool:
+    return [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
+
+
+def completed_attempt(spark: SparkSession, root: str, label: str, group: str) -> str | None:
+    """The folder of the complete snapshot of a group under a label, or None.
+
+    Should two runs have raced, it is the one that was complete first.
+    """
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{label}/{group}/*/_manifest/_SUCCESS")
+    fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = sorted((s.getModificationTime(), s.getPath().getParent().getParent().toString())
+                   for s in fs.globStatus(done) or [])
+    return found[0][1] if found else None
 
 
-def completed_manifest(spark: SparkSession, root: str, label: str,
-                       group: str | None = None) -> DataFrame | None:
+def completed_manifest(spark: SparkSession, root: str, label: str, group: str) -> DataFrame | None:
     """The manifest of a complete snapshot, or None when there is none."""
-    path = f"{snapshot_dir(root, label, group)}/_manifest"
-    if not _exists(spark, path):
-        return None
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    folder = completed_attempt(spark, root, label, group)
+    return None if folder is None else spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/_manifest")
 
 
-def take_snapshot(spark: SparkSession, sources: dict[str, DataFrame], root: str,
-                  label: str, group: str | None = None) -> DataFrame:
-    """Copy every source under ``root/label[/group]``, verify each copy, then write the manifest.
+def take_snapshot(spark: SparkSession, sources: dict[str, DataFrame], root: str, label: str,
+                  group: str) -> DataFrame:
+    """Copy every source, verify each copy, then write the manifest and return it.
 
-    Returns the manifest. Raises ``SnapshotExistsError`` if the label exists and
+    Pass sources with the schema they are stored with, so that no column is left out. Raises
+    ``SnapshotExistsError`` if the group is complete under the label, and
     ``SnapshotNotVerifiedError`` (leaving no manifest) if a copy does not verify.
     """
-    base = snapshot_dir(root, label, group)
-    if _exists(spark, base):
-        raise SnapshotExistsError(f"snapshot {base} already exists")
+    if completed_attempt(spark, root, label, group):
+        raise SnapshotExistsError(f"snapshot {label} of {group} already exists in {root}")
+    base = f"{root.rstrip('/')}/{label}/{group}/{uuid.uuid4().hex}"
     rows = []
     for name, df in sources.items():
         target = f"{base}/{name}"
-        df.write.mode("errorifexists").parquet(target)
+        seen = Observation()
+        df.observe(seen, *_fingerprint_columns(df.columns)).write.mode("errorifexists").parquet(target)
         copy = spark.read.parquet(target)
-        n_src, sum_src = fingerprint(df)
         n_copy, sum_copy = fingerprint(copy)
-        same_schema = [(f.name, f.dataType) for f in copy.schema] == \
-            [(f.name, f.dataType) for f in df.schema]
-        verified = same_schema and n_src == n_copy and sum_src == sum_copy
-        rows.append((label, name, n_copy, len(copy.columns), sum_copy, verified))
-        if not verified:
+        if not _same_schema(df, copy) or _checksum(seen.get) != (n_copy, sum_copy):
             raise SnapshotNotVerifiedError(f"copy of {name} at {target} does not match its source")
+        rows.append((label, name, n_copy, len(copy.columns), sum_copy, True))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_manifest")
     return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{base}/_manifest")
 
 
-def read_snapshot(spark: SparkSession, root: str, label: str, name: str,
-                  group: str | None = None) -> DataFrame:
-    base = snapshot_dir(root, label, group)
-    if not _exists(spark, f"{base}/_manifest"):
-        raise FileNotFoundError(f"no complete snapshot at {base}")
-    return spark.read.parquet(f"{base}/{name}")
+def read_snapshot(spark: SparkSession, root: str, label: str, group: str, name: str) -> DataFrame:
+    """One table of a complete snapshot."""
+    folder = completed_attempt(spark, root, label, group)
+    if folder is None:
+        raise FileNotFoundError(f"no complete snapshot {label} of {group} in {root}")
+    return spark.read.parquet(f"{folder}/{name}")
 
 
 def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataFrame:
@@ -110,8 +122,8 @@ def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataF
     if not same_schema:
         copy = copy.select(*[F.col(c) for c in cols if c in copy.columns])
     tagged = (source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_c"))
-              .unionByName(copy.select(*[F.col(c) for c in cols], F.lit(0).alias("_s"),
-                                       F.lit(1).alias("_c")), allowMissingColumns=True))
+              .unionByName(copy.select("*", F.lit(0).alias("_s"), F.lit(1).alias("_c")),
+                           allowMissingColumns=True))
     per_row = tagged.groupBy(*cols).agg(F.sum("_s").alias("s"), F.sum("_c").alias("c"))
     return per_row.agg(
         F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("source_rows"),

@@ -27,10 +27,6 @@ class ConstraintViolation(ValueError):
         super().__init__(f"insert into {table} rejected: {violations}")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def create_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Create an empty table with the declared schema of ``name``."""
     empty = spark.createDataFrame([], schemas.TABLES[name])

@@ -11,20 +11,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that lands in fewer tasks than the session has cores.
-
-    A small table written as one file with one row group scans in a single
-    task; spreading it lets heavy per-row work (JSON decoding) use every core.
-    A large table already scans in many tasks and is left alone, so this never
-    adds a shuffle at scale. Column pruning still reaches the scan. Catalyst
-    pushes plain filters below the repartition, so work meant to run spread out
-    must not be a filter (see ``functions.events.valid_records``).
+# Tasks to deal a topic's records to before they are decoded. Unset, the scan's own tasks decode
+# them, which is right for files of many row groups. Set it where a topic lies in a few files that
+# cannot be split; the records are then shuffled once.
+DECODE_TASKS_SETTING = "orderflow.topic.decodeTasks"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt evenly to as many tasks as ``orderflow.topic.decodeTasks`` asks for, if it is set.
+
+    Column pruning still reaches the scan. Catalyst pushes plain filters below the repartition,
+    so work meant to run spread out must not be a filter (see ``functions.events.valid_records``).
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = df.sparkSession.conf.get(DECODE_TASKS_SETTING, None)
+    return df.repartition(int(tasks)) if tasks else df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,6 +36,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one table as it is stored, with every column that any of its files has.
+
+    A missing table reads as empty, with its declared schema.
+    """
+    path = table_path(tables_dir, name)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schemas.TABLES[name])
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, asked of the path's own file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,7 @@ from orderflow.sources.catalog import spread
 
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
-    """All records of a topic stored as Parquet (a file or a folder), spread over the cores."""
+    """All records of a topic stored as Parquet, a file or a folder (see ``catalog.spread``)."""
     return spread(spark.read.schema(schemas.TOPIC_RECORDS).parquet(path))
 
 

@@ -9,6 +9,7 @@ sink's log: a reader sees all of a batch or none of it.
 
 from __future__ import annotations
 
+import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.events import decode_records, event_fields, valid_records
-from orderflow.functions.timeutil import utc_date
+from orderflow.functions.timeutil import utc_date, utc_hour_start
 from orderflow.operators.events import with_users
 
 log = logging.getLogger(__name__)
@@ -81,25 +82,30 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 def start_counts(records: DataFrame, counts_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep per-partition totals (received, indexed, rejected, offset range) up to date.
+    """Record, per micro-batch and topic partition, what was received, indexed and rejected.
 
-    A stateful aggregation with one row of state per topic partition; after each
-    micro-batch the complete totals replace the previous ones in ``counts_dir``.
+    Each batch's counts lie in a folder of their own. A batch that runs again after a crash has
+    the same number and records and replaces its own counts. See ``total_counts``.
     """
-    dec = decode_records(records)
-    counts = dec.groupBy("partition").agg(
-        F.count(F.lit(1)).alias("received"), F.count_if("valid").alias("indexed"),
-        F.count_if(~F.col("valid")).alias("rejected"), F.min("offset").alias("min_offset"),
-        F.max("offset").alias("max_offset"))
 
-    def replace_totals(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(counts_dir)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        (decode_records(batch).groupBy("partition").agg(
+            F.count(F.lit(1)).alias("received"), F.count_if("valid").alias("indexed"),
+            F.count_if(~F.col("valid")).alias("rejected"), F.min("offset").alias("min_offset"),
+            F.max("offset").alias("max_offset"))
+         .write.mode("overwrite").parquet(f"{counts_dir}/batch={batch_id}"))
 
-    writer = (counts.writeStream.outputMode("complete").foreachBatch(replace_totals)
-              .option("checkpointLocation", checkpoint))
+    writer = records.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
+def total_counts(spark: SparkSession, counts_dir: str) -> DataFrame:
+    """Totals per topic partition over all batches that ``start_counts`` has recorded."""
+    return (spark.read.parquet(counts_dir).groupBy("partition")
+            .agg(*(F.sum(c).alias(c) for c in ("received", "indexed", "rejected")),
+                 F.min("min_offset").alias("min_offset"), F.max("max_offset").alias("max_offset")))
+
+
 def start_session_events(records: DataFrame, out_dir: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep the (user_id, event_type, event_time) of every timed event of a known user.
@@ -133,35 +139,50 @@ def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
 
 
 def start_enrich(records: DataFrame, users: DataFrame, out_dir: str, checkpoint: str,
-                 trigger: dict | None = None, hot_users: list[int] | None = None) -> StreamingQuery:
-    """Join each valid event of the stream with the users table (a stream-static join).
-
-    ``hot_users`` (see ``operators.events.hot_user_ids``) are salted, since a
-    streaming join gets no skew splitting from adaptive execution.
-    """
+                 trigger: dict | None = None) -> StreamingQuery:
+    """Join each valid event of the stream with the users table (a stream-static join)."""
     dec = valid_records(records).select("partition", "offset", *event_fields())
-    writer = (with_users(dec, users, hot_users).writeStream.format("parquet")
+    writer = (with_users(dec, users).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _trigger(writer, trigger).start(out_dir)
 
 
 def start_hourly_activity(records: DataFrame, out_dir: str, checkpoint: str,
                           delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
-    """Hourly counts by event type, each hour written once the watermark passes it.
+    """Hourly counts by event type, written once the watermark passes; read with ``closed_hours``.
 
-    An event stamped ahead of the broker's append time is counted at the broker
-    time, so one producer with a fast clock cannot push the watermark forward
-    and make everyone else's events late.
+    The watermark follows the earlier of event time and broker time, so one producer with a
+    fast clock cannot push it forward and make everyone else's events late. An event stamped
+    ahead of the broker is still counted in its own hour: the hour that the watermark closes
+    and the event's own hour are both kept, and an hour is complete once all rows before it are.
     """
     dec = (valid_records(records)
            .select(*event_fields(), F.col("timestamp").alias("broker_time"))
            .where(F.col("event_time").isNotNull()))
-    timed = dec.withColumn("_t", F.least(F.col("event_time"), F.col("broker_time")))
+    timed = dec.select(F.least("event_time", "broker_time").alias("_t"),
+                       utc_hour_start(F.col("event_time")).alias("window_start"), "event_type")
     counts = (timed.withWatermark("_t", delay)
-              .groupBy(F.window("_t", "1 hour").alias("w"), "event_type")
+              .groupBy(F.window("_t", "1 hour").alias("w"), "window_start", "event_type")
               .agg(F.count(F.lit(1)).alias("n_events"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "event_type", "n_events"))
+              .select(F.col("w.end").alias("closed_at"), "window_start", "event_type", "n_events"))
     writer = (counts.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
     return _trigger(writer, trigger).start(out_dir)
+
+
+def closed_hours(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The hours that the live stream has closed: window_start, window_end, event_type, n_events.
+
+    Later hours, for which events stamped ahead of time may be there already, are withheld.
+    """
+    rows = spark.read.parquet(out_dir)
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    last = rows.agg(F.max("closed_at")).first()[0]
+    return (rows.where(end <= F.lit(last)).groupBy("window_start", end.alias("window_end"), "event_type")
+            .agg(F.sum("n_events").alias("n_events")))
+
+
+def late_drops(query: StreamingQuery) -> int:
+    """Rows that a query's latest progress reports as too late for its watermark."""
+    return sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress
+               for op in json.loads(p.json if hasattr(p, "json") else json.dumps(p)).get("stateOperators", []))

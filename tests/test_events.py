@@ -126,15 +126,14 @@ def test_reject_reasons_count_every_reject(records):
     assert by_reason["bad_user_id"] == 3
 
 
-def test_salting_hot_users_changes_nothing(spark):
+def test_salting_users_changes_nothing(spark):
     users = spark.createDataFrame([(1, "Ana", "a@x"), (1, "Ana", "b@x"), (2, "Bo", None)],
                                   schemas.SHOP_USERS)
     ev = spark.createDataFrame(
         [(0, off, uid, "INFO", None) for off, uid in enumerate([1] * 40 + [2, 3, None])],
         "partition int, offset bigint, user_id bigint, event_type string, event_time timestamp")
-    plain = sorted(tuple(r) for r in events.with_users(ev, users).collect())
-    salted = sorted(tuple(r) for r in events.with_users(ev, users, hot_users=[1],
-                                                        salt_buckets=4).collect())
+    plain = sorted(tuple(r) for r in events.with_users(ev, users, salt_buckets=1).collect())
+    salted = sorted(tuple(r) for r in events.with_users(ev, users, salt_buckets=4).collect())
     assert plain == salted and len(plain) == 83
 
 

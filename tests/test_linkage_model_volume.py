@@ -99,3 +99,18 @@ def test_volume_flags_spikes_and_drops(spark):
                for r in volume.score_hours(counts).where("status IS NOT NULL").collect()}
     assert flagged == {(dt.datetime(2024, 1, 2, 16), "INFO"): "spike",
                        (dt.datetime(2024, 1, 3, 12), "INFO"): "drop"}
+
+
+def test_volume_flags_a_type_that_falls_silent(spark):
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(start + dt.timedelta(hours=h), "INFO", 30) for h in range(72)]
+    rows += [(start + dt.timedelta(hours=h), "ERROR", 30) for h in range(48)]
+    # One event from a producer whose clock is far ahead.
+    rows.append((dt.datetime(5138, 1, 1, tzinfo=dt.timezone.utc), "ERROR", 1))
+    counts = spark.createDataFrame(rows, "window_start timestamp, event_type string, n_events bigint")
+    end = int((start + dt.timedelta(hours=72)).timestamp()) * 1_000_000
+    scored = volume.score_hours(counts, until=end)
+    assert scored.count() == 72 + 48 + 24 + 1
+    silent = scored.where("status = 'drop'").orderBy("window_start").collect()
+    assert {r.event_type for r in silent} == {"ERROR"}
+    assert silent[0].window_start.replace(tzinfo=None) == dt.datetime(2024, 1, 3)

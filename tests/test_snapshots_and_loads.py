@@ -80,11 +80,49 @@ def test_clustered_layout_lets_lookups_skip_files(spark, sf001, out_dir):
     assert rows == read_table(spark, sf001, "shop_orders").count()
 
 
-def test_a_failed_snapshot_blocks_the_load(spark, odd, out_dir):
+def test_both_snapshots_share_a_label_and_can_be_verified(spark, odd, out_dir):
+    jobs.snapshot_tables(spark, odd, root=out_dir)
+    jobs.snapshot_collections(spark, odd, root=out_dir)
+    assert all(r.equal for r in jobs.verify_snapshot(spark, odd, root=out_dir).collect())
+    hourly = f"{out_dir}/hourly"
+    jobs.snapshot_then_etl(spark, odd, root=hourly)
+    assert all(r.equal for r in jobs.verify_snapshot(spark, odd, root=hourly).collect())
+
+
+def test_a_snapshot_keeps_fields_that_no_schema_declares(spark, out_dir):
+    rows = spark.createDataFrame([(1, "Ana", "vip"), (2, None, None)], "user_id bigint, name string, tier string")
+    rows.write.parquet(f"{out_dir}/shop_users.parquet")
+    jobs.snapshot_tables(spark, out_dir, root=f"{out_dir}/snap")
+    copy = snapshots.read_snapshot(spark, f"{out_dir}/snap", "20240701030000", "tables", "shop_users")
+    assert sorted(copy.collect()) == sorted(rows.collect()) and copy.columns == rows.columns
+
+
+def test_the_checksum_sees_a_microsecond(spark):
+    one, other = (spark.sql(f"SELECT TIMESTAMP '2024-01-01 00:00:00.00000{n}' AS t") for n in (1, 2))
+    assert snapshots.fingerprint(one) != snapshots.fingerprint(other)
+
+
+def test_an_unfinished_snapshot_does_not_block_its_label(spark, odd, out_dir):
+    # What a run leaves that stopped before its manifest: a table in an attempt's folder.
+    spark.range(3).write.parquet(f"{out_dir}/20240701030000/tables/stopped/shop_users")
+    with pytest.raises(FileNotFoundError):
+        snapshots.read_snapshot(spark, out_dir, "20240701030000", "tables", "shop_users")
+    report = jobs.snapshot_then_etl(spark, odd, root=out_dir).collect()
+    assert {r.status for r in report} == {"ok"}
+
+
+def test_the_collection_copied_is_the_one_loaded(spark, odd, out_dir):
+    collection = f"{out_dir}/collection"
+    first = jobs.run_user_etl(spark, odd, "2024-07-01T02:00:00+00:00", collection).count()
+    report = jobs.snapshot_then_etl(spark, odd, root=f"{out_dir}/snap", collection_path=collection)
+    assert {r.table_name: r.rows for r in report.where("step = 'snapshot_collections'").collect()}[
+        "users_transformed"] == first
+
+
+def test_a_failed_snapshot_blocks_the_load(spark, odd, out_dir, monkeypatch):
     import os
 
-    # An unfinished snapshot (a folder with no manifest) holds the label.
-    os.makedirs(f"{out_dir}/snap/20240701030000/snapshot_tables")
+    monkeypatch.setattr(snapshots, "fingerprint", lambda copy: (0, "damaged"))
     report = {(r.step, r.table_name): (r.rows, r.status)
               for r in jobs.snapshot_then_etl(spark, odd, root=f"{out_dir}/snap",
                                               collection_path=f"{out_dir}/coll").collect()}
@@ -94,6 +132,29 @@ def test_a_failed_snapshot_blocks_the_load(spark, odd, out_dir):
     assert not os.path.exists(f"{out_dir}/coll")
 
 
+def test_a_lookup_reads_few_rows_of_the_layout(spark, sf001, out_dir):
+    from orderflow.plans import layout
+
+    t = {n: read_table(spark, sf001, f"shop_{n}") for n in ("orders", "users", "products")}
+    layout.write_clustered(t["orders"], t["users"], t["products"], out_dir, num_files=16)
+    lo, hi = "2024-03-01 00:00:00", "2024-03-31 00:00:00"
+    found = jobs.orders_between(spark, sf001, lo, hi, layout_dir=out_dir)
+    assert sorted(found.collect()) == sorted(jobs.orders_between(spark, sf001, lo, hi).collect())
+    files = spark.read.parquet(f"{out_dir}/orders").selectExpr("_metadata.file_path AS f", "order_day")
+    hit = files.where("order_day BETWEEN '2024-03-01' AND '2024-03-31'").select("f").distinct()
+    assert 1 <= hit.count() <= 3
+
+
+def test_missing_dates_spread_over_files_and_small_tables_are_one_file(spark, out_dir):
+    from orderflow.plans import layout
+
+    orders = spark.range(4000).selectExpr("id AS order_id", "CAST(NULL AS timestamp_ntz) AS order_date")
+    layout.clustered(orders, "order_date", "order_id", num_files=4).write.parquet(f"{out_dir}/many")
+    sizes = [r["count"] for r in spark.read.parquet(f"{out_dir}/many").groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2000
+    assert layout.file_count(orders) == 1
+
+
 def test_audit_counts_the_matching_rows(spark, sf001, out_dir):
     from pyspark.sql import functions as F
 

@@ -61,8 +61,8 @@ def test_counts_and_dedupe_streams(spark, odd, out_dir):
     counts_dir, dedupe_dir = os.path.join(out_dir, "counts"), os.path.join(out_dir, "dedupe")
     ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, src), counts_dir,
                                           os.path.join(out_dir, "c1")))
-    totals = spark.read.parquet(counts_dir).agg(F.sum("received"), F.sum("indexed"),
-                                                F.sum("rejected")).first()
+    totals = ingest.total_counts(spark, counts_dir).agg(F.sum("received"), F.sum("indexed"),
+                                                        F.sum("rejected")).first()
     records = read_topic(spark, src)
     assert totals[0] == records.count() and totals[0] == totals[1] + totals[2]
     ingest.run_to_end(ingest.start_dedupe(read_topic_stream(spark, src), dedupe_dir,
@@ -72,25 +72,33 @@ def test_counts_and_dedupe_streams(spark, odd, out_dir):
     assert deduped.select("value").distinct().count() == deduped.count()
 
 
-def test_live_hourly_counts_feed_the_anomaly_scoring(spark, odd, out_dir):
-    from orderflow import jobs
-    from orderflow.operators import volume
+def test_closed_live_hours_equal_the_batch_counts(spark, odd, out_dir):
+    from orderflow.operators.events import event_activity
+    from orderflow.operators.volume import SCORE_COLUMNS, score_hours
 
     src = os.path.join(odd, "event_messages.parquet")
     hourly = os.path.join(out_dir, "hourly")
-    ingest.run_to_end(ingest.start_hourly_activity(read_topic_stream(spark, src), hourly,
-                                                   os.path.join(out_dir, "c3")))
-    counts = spark.read.parquet(hourly)
-    assert counts.count() > 0 and counts.where("n_events < 1").count() == 0
-    flagged = jobs.event_volume_anomalies(spark, odd, hourly_counts_dir=hourly)
-    assert flagged.columns == volume.SCORE_COLUMNS
-    assert flagged.where("status NOT IN ('spike', 'drop')").count() == 0
-
-
-def test_counts_survive_a_restart(spark, odd, out_dir):
-    src = os.path.join(odd, "event_messages.parquet")
-    counts_dir, ckpt = os.path.join(out_dir, "counts"), os.path.join(out_dir, "ckpt")
-    ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, src), counts_dir, ckpt))
-    first = sorted(tuple(r) for r in spark.read.parquet(counts_dir).collect())
-    ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, src), counts_dir, ckpt))
-    assert sorted(tuple(r) for r in spark.read.parquet(counts_dir).collect()) == first
+    query = ingest.run_to_end(ingest.start_hourly_activity(read_topic_stream(spark, src), hourly,
+                                                           os.path.join(out_dir, "c3")))
+    assert ingest.late_drops(query) == 0
+    live = ingest.closed_hours(spark, hourly)
+    last = live.agg(F.max("window_end")).first()[0]
+    batch = event_activity(read_topic(spark, src)).where(F.col("window_end") <= F.lit(last))
+    assert live.count() > 0
+    assert sorted(map(str, live.collect())) == sorted(map(str, batch.collect()))
+    assert score_hours(live).columns == SCORE_COLUMNS
+
+
+def test_batch_counts_add_up_after_a_restart(spark, odd, out_dir):
+    parts = _split_topic(spark, os.path.join(odd, "event_messages.parquet"), os.path.join(out_dir, "staging"))
+    topic, counts, ckpt = (os.path.join(out_dir, n) for n in ("topic", "counts", "ckpt"))
+    os.makedirs(topic)
+    for i, part in enumerate(parts):
+        for name in os.listdir(part):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(part, name), os.path.join(topic, f"p{i}-{name}"))
+        ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, topic), counts, ckpt))
+    ingest.run_to_end(ingest.start_counts(read_topic_stream(spark, topic), counts, ckpt))
+    assert spark.read.parquet(counts).select("batch").distinct().count() == len(parts)
+    totals = ingest.total_counts(spark, counts).agg(F.sum("received"), F.sum(F.col("indexed") + F.col("rejected")))
+    assert set(totals.first()) == {read_topic(spark, topic).count()}
