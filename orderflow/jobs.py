@@ -683,11 +683,15 @@ INGEST_TIME = "2024-07-01T00:00:00+00:00"
 
 def ingest_logs(spark: SparkSession, tables_dir: str, run_time: str = INGEST_TIME,
                 store_path: str | None = None) -> DataFrame:
-    """Append app_logs to a log store partitioned by log_date; return the stored records."""
+    """Append app_logs to a log store partitioned by log_date; return the stored records.
+
+    Records are gathered by day before the write, so a day gets a few files of even size
+    instead of one from every task.
+    """
     t = _tables(spark, tables_dir)
     store_path = store_path or work_path(spark, "log-store")
     stamped = logs.stamp_logs(t.app_logs, utc_literal(run_time))
-    stamped.write.mode("append").partitionBy("log_date").parquet(store_path)
+    stamped.hint("rebalance", "log_date").write.mode("append").partitionBy("log_date").parquet(store_path)
     return spark.read.parquet(store_path).select(*logs.LOG_COLUMNS, "log_date")
 
 

@@ -135,56 +135,44 @@ HISTORY_SLICE = "minute"
 def price_history(flat: DataFrame) -> DataFrame:
     """Successive price periods per product name (maximal runs of one price).
 
-    Rows with a name, a price and a date are ordered by (order_date, order_id).
-    Period boundaries are found inside one-minute slices (``date_trunc`` of the
-    wall-clock order_date) with ``lag``; the first
-    row of a slice compares with the last price of the product's previous
-    non-empty slice, taken from one summary row per slice. Each row's period
-    number is the count of boundaries up to it, so periods are plain group-bys,
-    and each period's end is the next period's start, found by an equi-join.
+    Rows with a name, a price and a date are ordered by (order_date, order_id). Price changes
+    inside a one-minute slice are found with ``lag``; whether a slice's first row changes the
+    price follows from one summary row per slice, which also says how many periods began
+    earlier. Every period then hands its start to the one before it as that one's end.
     """
     rows = (distinct_flat(flat)
             .where(F.col("product_name").isNotNull() & F.col("product_price").isNotNull()
                    & F.col("order_date").isNotNull())
             .select("product_name", "product_price", "order_date", "order_id")
             .withColumn("_slice", F.date_trunc(HISTORY_SLICE, "order_date")))
-    order = [F.col("order_date"), F.col("order_id"), F.col("product_price")]
+    order = ["order_date", "order_id", "product_price"]
     in_slice = Window.partitionBy("product_name", "_slice").orderBy(*order)
-    rows = (rows.withColumn("_prev", F.lag("product_price").over(in_slice))
-            .withColumn("_pos", F.row_number().over(in_slice)))
-    key = F.struct("order_date", "order_id", "product_price")
-    slices = (rows.groupBy("product_name", "_slice")
-              .agg(F.max_by("product_price", key).alias("_last_price")))
+    changed = F.coalesce(F.lag("product_price").over(in_slice) != F.col("product_price"), F.lit(False))
+    rows = (rows.withColumn("_changed", changed.cast("int"))
+            .withColumn("_changes", F.sum("_changed").over(
+                in_slice.rowsBetween(Window.unboundedPreceding, 0))))
     by_slice = Window.partitionBy("product_name").orderBy("_slice")
-    slices = slices.withColumn("_before", F.lag("_last_price").over(by_slice))
-    firsts = (rows.where(F.col("_pos") == 1)
-              .join(slices.select("product_name", "_slice", "_before"), ["product_name", "_slice"]))
-    first_starts = firsts.where(F.col("_before").isNull()
-                                | (F.col("_before") != F.col("product_price")))
-    inner_starts = rows.where((F.col("_pos") > 1) & (F.col("_prev") != F.col("product_price")))
-    cols = ["product_name", "_slice", "_pos"]
-    starts = first_starts.select(*cols).unionByName(inner_starts.select(*cols))
-    per_slice = (slices.join(starts.groupBy("product_name", "_slice")
-                             .agg(F.count(F.lit(1)).alias("_n")),
-                             ["product_name", "_slice"], "left")
-                 .withColumn("_n", F.coalesce("_n", F.lit(0)))
-                 .withColumn("_before_slice", F.coalesce(F.sum("_n").over(
-                     by_slice.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    flagged = (rows.join(starts.withColumn("_start", F.lit(1)), cols, "left")
-               .withColumn("_start", F.coalesce("_start", F.lit(0))))
-    flagged = (flagged
-               .withColumn("_in_slice", F.sum("_start").over(
-                   in_slice.rowsBetween(Window.unboundedPreceding, 0)))
-               .join(per_slice.select("product_name", "_slice", "_before_slice"),
-                     ["product_name", "_slice"])
-               .withColumn("_period", F.col("_before_slice") + F.col("_in_slice")))
-    periods = (flagged.groupBy("product_name", "_period")
-               .agg(F.min_by("product_price", F.struct(*order)).alias("price"),
-                    F.min("order_date").alias("valid_from"),
+    slices = (rows.groupBy("product_name", "_slice")
+              .agg(F.min_by("product_price", F.struct(*order)).alias("_first"),
+                   F.max_by("product_price", F.struct(*order)).alias("_last"),
+                   F.sum("_changed").alias("_inner"))
+              .withColumn("_opens", F.coalesce(F.lag("_last").over(by_slice) != F.col("_first"),
+                                               F.lit(True)).cast("int"))
+              .withColumn("_begun", F.sum(F.col("_inner") + F.col("_opens")).over(
+                  by_slice.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_inner")))
+    periods = (rows.join(slices.select("product_name", "_slice", "_begun"), ["product_name", "_slice"])
+               .groupBy("product_name", (F.col("_begun") + F.col("_changes")).alias("_period"))
+               .agg(F.first("product_price").alias("price"), F.min("order_date").alias("valid_from"),
                     F.count(F.lit(1)).alias("n_orders")))
-    nxt = periods.select("product_name", (F.col("_period") - 1).alias("_period"),
-                         F.col("valid_from").alias("valid_to"))
-    return (periods.join(nxt, ["product_name", "_period"], "left")
+    ends = F.explode(F.array(
+        F.struct("_period", "price", "valid_from", "n_orders",
+                 F.lit(None).cast("timestamp_ntz").alias("valid_to")),
+        F.struct((F.col("_period") - 1).alias("_period"), F.lit(None).alias("price"),
+                 F.lit(None).alias("valid_from"), F.lit(None).alias("n_orders"),
+                 F.col("valid_from").alias("valid_to"))))
+    return (periods.select("product_name", ends.alias("p")).groupBy("product_name", "p._period")
+            .agg(*(F.max(f"p.{c}").alias(c) for c in ("price", "valid_from", "valid_to", "n_orders")))
+            .where("n_orders IS NOT NULL")
             .select("product_name", "price", "valid_from", "valid_to", "n_orders"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow import schemas
 from orderflow.operators import integrity, normalize
 from orderflow.operators.keys import assign_dense_keys
+from orderflow.session import written
 from orderflow.sources.catalog import path_exists
 
 RELATIONAL = ("shop_users", "shop_products", "shop_orders")
@@ -139,14 +140,10 @@ def append_with_quarantine(batch: DataFrame, orders_path: str, quarantine_path:
     as read back from the two tables.
     """
     spark = batch.sparkSession
-    labelled = integrity.quarantine_labels(batch, users, products).persist()
-    try:
-        cols = schemas.SHOP_ORDERS.fieldNames()
-        labelled.where("accepted").select(*cols).write.mode("append").parquet(orders_path)
-        labelled.where("NOT accepted").select(*cols, "reason") \
-            .write.mode("append").parquet(quarantine_path)
-    finally:
-        labelled.unpersist()
+    labelled = written(integrity.quarantine_labels(batch, users, products), "labelled-orders")
+    cols = schemas.SHOP_ORDERS.fieldNames()
+    labelled.where("accepted").select(*cols).write.mode("append").parquet(orders_path)
+    labelled.where("NOT accepted").select(*cols, "reason").write.mode("append").parquet(quarantine_path)
     accepted = spark.read.parquet(orders_path).selectExpr(
         *cols, "true AS accepted", "CAST(NULL AS STRING) AS reason")
     rejected = spark.read.parquet(quarantine_path).selectExpr(*cols, "false AS accepted", "reason")
