@@ -14,6 +14,7 @@ shuffle over both sides.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -138,6 +139,43 @@ def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataF
              .alias("equal"))
 
 
+def restore_snapshot(spark: SparkSession, root: str, label: str, stores: dict[str, dict[str, DataFrame]],
+                     target: str) -> DataFrame:
+    """Bring stores back to a labelled snapshot; one row per table tells what that changes.
+
+    ``stores`` maps each snapshot group to its tables as they are now. The restored tables are
+    written to new folders ``<target>/<table>.parquet`` and take over once jobs are pointed at
+    ``target``, so neither the snapshot nor a present table is touched and a restore that breaks
+    off does no harm. Every copy is checked against its manifest before anything is written:
+    ``FileNotFoundError`` if a group has no complete snapshot, ``SnapshotNotVerifiedError`` if a
+    copy is damaged or a table is not in the snapshot. Rows match on all columns, NULL equal to NULL.
+    """
+    copies, sums = {}, {}
+    for group, tables in stores.items():
+        manifest = completed_manifest(spark, root, label, group)
+        if manifest is None:
+            raise FileNotFoundError(f"no complete snapshot {label} of {group} in {root}")
+        recorded = {r.table_name: (r.row_count, r.checksum) for r in manifest.collect()}
+        for name in tables:
+            if name not in recorded:
+                raise SnapshotNotVerifiedError(f"snapshot {label} of {group} has no {name}")
+            copies[name] = read_snapshot(spark, root, label, group, name)
+            sums[name] = fingerprint(copies[name])
+            if sums[name] != recorded[name]:
+                raise SnapshotNotVerifiedError(f"the copy of {name} in snapshot {label} is damaged")
+    reports = []
+    for name, now in ((n, df) for tables in stores.values() for n, df in tables.items()):
+        path = f"{target.rstrip('/')}/{name}.parquet"
+        copies[name].write.mode("errorifexists").parquet(path)
+        restored = spark.read.parquet(path)
+        same = _same_schema(copies[name], restored) and fingerprint(restored) == sums[name]
+        reports.append(compare_tables(now, restored, name).select(
+            "table_name", F.col("source_rows").alias("rows_before"), F.col("snapshot_rows").alias("rows_after"),
+            F.col("missing_rows").alias("removed_rows"), F.col("extra_rows").alias("added_rows"),
+            F.lit(same).alias("restored")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # Reference SQL (DuckDB): an untouched snapshot of the five stores equals its sources.
 VERIFY_SNAPSHOT_SQL = """
 SELECT t AS table_name, n AS source_rows, n AS snapshot_rows, CAST(0 AS BIGINT) AS missing_rows,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from orderflow import jobs
@@ -167,3 +169,25 @@ def test_audit_counts_the_matching_rows(spark, sf001, out_dir):
     assert got["user_by_name"] == users.where(F.col("name") == name).count()
     assert got["user_by_email"] == users.where(F.col("email") == email).count()
     assert audit.where("matching_rows > 0 AND NOT must_read").count() == 0
+
+
+def test_restore_brings_back_lost_rows_and_refuses_a_damaged_snapshot(spark, out_dir):
+    users = spark.createDataFrame([(1, "Ana"), (1, "Ana"), (2, None)], "user_id long, name string")
+    snapshots.take_snapshot(spark, {"users": users}, f"{out_dir}/root", "monday", "tables")
+    now = spark.createDataFrame([(1, "Ana"), (3, "Eva")], users.schema)
+    row = snapshots.restore_snapshot(spark, f"{out_dir}/root", "monday", {"tables": {"users": now}},
+                                     f"{out_dir}/first").first()
+    assert tuple(row) == ("users", 2, 3, 1, 2, True)
+    restored = spark.read.parquet(f"{out_dir}/first/users.parquet")
+    again = snapshots.restore_snapshot(spark, f"{out_dir}/root", "monday", {"tables": {"users": restored}},
+                                       f"{out_dir}/second").first()
+    assert tuple(again) == ("users", 3, 3, 0, 0, True)
+
+    with pytest.raises(FileNotFoundError):
+        snapshots.restore_snapshot(spark, f"{out_dir}/root", "tuesday", {"tables": {"users": now}}, f"{out_dir}/third")
+    # A row too many, added by the test, damages the copy.
+    folder = snapshots.completed_attempt(spark, f"{out_dir}/root", "monday", "tables")
+    now.limit(1).write.mode("append").parquet(f"{folder}/users")
+    with pytest.raises(snapshots.SnapshotNotVerifiedError):
+        snapshots.restore_snapshot(spark, f"{out_dir}/root", "monday", {"tables": {"users": now}}, f"{out_dir}/third")
+    assert not os.path.exists(f"{out_dir}/third")
