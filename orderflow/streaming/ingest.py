@@ -52,8 +52,12 @@ def _trigger(writer, trigger: dict | None):
 
 def start_ingest(records: DataFrame, index_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
-    """Start indexing a record stream into ``index_dir`` (Parquet, by kind and event_date)."""
-    writer = (indexed_records(records).writeStream.format("parquet")
+    """Start indexing a record stream into ``index_dir`` (Parquet, by kind and event_date).
+
+    Each micro-batch is gathered by date before the write, so a date gets one file instead of one
+    from every task. Adaptive execution splits a date that holds much of the batch.
+    """
+    writer = (indexed_records(records).hint("rebalance", "kind", "event_date").writeStream.format("parquet")
               .option("checkpointLocation", checkpoint)
               .partitionBy("kind", "event_date")
               .outputMode("append"))
