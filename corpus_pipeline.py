@@ -17,7 +17,7 @@ from orderflow.llm.decontamination import contaminated_documents
 from orderflow.llm.joins import checked_broadcast, join_ids
 from orderflow.llm.near_duplicates import near_duplicate_groups
 from orderflow.llm.sharding import with_shards
-from orderflow.llm.source_mix import mix_plan, mix_rows, shard_count, source_targets, with_copies
+from orderflow.llm.source_mix import mix_plan, mix_rows, source_targets, with_copies
 from orderflow.llm.toxicity import score_toxicity
 from orderflow.session import written
 from orderflow.sources.catalog import table_path
@@ -55,7 +55,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat whole documents (twice at most) until each source has its share of words."""
-    rows = mix_rows(docs, MIX_SEED, shard_count(docs), MIX_BLOCK_WORDS)
+    rows = mix_rows(docs, MIX_SEED, MIX_BLOCK_WORDS)
     slim = written(rows.select("source", "mix_size", "mix_shard", "mix_long", "mix_order"), "mix-rows")
     targets = written(source_targets(slim.groupBy("source").agg(F.sum("mix_size").alias("source_size"))), "targets")
     taken = with_copies(rows, mix_plan(slim, MIX_BLOCK_WORDS, targets)).where("mix_copies > 0")

@@ -3,21 +3,22 @@
 Each source gets a target number of words from its weight. Targets are turned into whole
 blocks by Sainte-Lague apportionment: blocks go one by one to the source with the highest
 quotient target / (2 * blocks so far + 1). A source's blocks are then apportioned to its
-shards in the same way, and each shard takes its blocks from its documents in a seeded
-order. The outcome is a small plan with one row per source, shard and length class, so
+shards in the same way. What its target has above or below its blocks is settled in its largest
+shard, so a source smaller than a block gets its share as well. Each shard takes its words from
+its documents in a seeded order. The outcome is a small plan with one row per source, shard and length class, so
 documents are never moved to apply it.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.llm.joins import checked_broadcast
 from orderflow.session import written
 
+# Rows of a source that one task can sort; only larger sources are split, so that a small one
+# is not scattered over shards that hold less than a document's share of it.
 SHARD_ROWS = 500_000
 WEIGHTS = (5, 2, 1)
 _CELL = ["source", "mix_shard"]
@@ -75,10 +76,16 @@ def source_targets(sizes: DataFrame, share: float = 1.5, most: float = 2.0) -> D
                     F.coalesce(F.least("cap", F.col("_level") * F.col("weight")), "cap").alias("target")))
 
 
-def mix_rows(docs: DataFrame, seed: int, shards: int, block_words: int) -> DataFrame:
+def mix_rows(docs: DataFrame, seed: int, block_words: int) -> DataFrame:
     """``docs`` with what the plan looks at: mix_size, shard, length class and seeded order."""
-    return (docs.withColumn("mix_size", word_count(F.col("text")))
-            .withColumn("mix_shard", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(shards)))
+    large = (docs.groupBy(F.col("source").alias("_large"))
+             .agg(F.ceil(F.count(F.lit(1)) / SHARD_ROWS).alias("_shards")).where("_shards > 1"))
+    large = checked_broadcast(written(large, "large-sources"))
+    shards = F.coalesce("_shards", F.lit(1))
+    return (docs.join(large, F.col("source").eqNullSafe(F.col("_large")), "left")
+            .withColumn("mix_size", word_count(F.col("text")))
+            .withColumn("mix_shard", F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), shards))
+            .drop("_large", "_shards")
             .withColumn("mix_long", F.col("mix_size") > block_words)
             .withColumn("mix_order", F.xxhash64(F.lit(seed), "text", "doc_id")))
 
@@ -88,15 +95,18 @@ def mix_plan(rows: DataFrame, block_words: int, targets: DataFrame) -> DataFrame
     more if its mix_order is at most ``cut``.
 
     Documents longer than a block are chosen first and the shorter ones fill what is left,
-    so a shard misses its quota by about half a short document.
+    so a shard misses its words by about half a short document, or half a long one where the
+    short ones do not suffice.
     """
     cells = rows.groupBy(*_CELL).agg(F.sum("mix_size").alias("votes"))
     blocks = (F.sum("target").over(Window.partitionBy(F.lit(0))) / block_words)
     seats = apportion(targets.withColumn("one", F.lit(0)).withColumn("seats", F.round(blocks)),
-                      ["one"], "target", "seats").select("source", F.col("quota").alias("seats"))
+                      ["one"], "target", "seats").select("source", "target", F.col("quota").alias("seats"))
     quotas = apportion(cells.join(seats, cells["source"].eqNullSafe(seats["source"]))
-                       .select(cells["source"], "mix_shard", "votes", "seats"), ["source"], "votes", "seats")
-    words = F.least(F.col("quota") * block_words, 2 * F.col("votes"))
+                       .select(cells["source"], "mix_shard", "votes", "seats", "target"), ["source"], "votes", "seats")
+    largest = F.row_number().over(Window.partitionBy("source").orderBy(F.desc("votes"), "mix_shard")) == 1
+    quotas = quotas.withColumn("odd", F.when(largest, F.col("target") - F.col("seats") * block_words).otherwise(0.0))
+    words = F.greatest(F.lit(0.0), F.least(F.col("quota") * block_words + F.col("odd"), 2 * F.col("votes")))
     passes = F.coalesce(F.floor(words / F.when(F.col("votes") > 0, F.col("votes"))), F.lit(0))
     quotas = written(quotas.withColumn("passes", passes)
                      .withColumn("rest", words - F.col("passes") * F.col("votes")), "quotas")
@@ -147,15 +157,10 @@ def mix_sources(docs: DataFrame, seed: int = 17, block_words: int = 1000) -> Dat
     rows that repeat are taken alike. The same rows and seed give the same mix.
     """
     slim = docs.select(F.col("doc_id").cast("long"), "text", "source")
-    rows = written(mix_rows(slim, seed, shard_count(docs), block_words).drop("text"), "mix-rows")
+    rows = written(mix_rows(slim, seed, block_words).drop("text"), "mix-rows")
     targets = written(source_targets(rows.groupBy("source").agg(F.sum("mix_size").alias("source_size"))), "targets")
     taken = with_copies(rows, mix_plan(rows, block_words, targets))
     aims = checked_broadcast(targets.withColumnRenamed("source", "_source"))
     return (taken.join(aims, taken["source"].eqNullSafe(F.col("_source")), "left")
             .select("doc_id", F.col("mix_size").alias("size"), "source_size", "target",
                     (F.col("mix_size") * F.col("mix_copies")).alias("taken")))
-
-
-def shard_count(docs: DataFrame) -> int:
-    """Shards for a table: each source's part of one stays within what one task can sort."""
-    return max(1, math.ceil(docs.count() / SHARD_ROWS))

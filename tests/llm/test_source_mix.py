@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.llm import source_mix
 from orderflow.llm.source_mix import apportion, mix_sources, source_targets
 
 
@@ -63,5 +64,24 @@ def test_taken_words_come_near_the_targets_and_repeat(spark):
         assert abs(taken[size] - aim) <= 1000, (size, aim, taken[size])
 
 
+def test_small_sources_get_their_own_target(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_ROWS", 300)
+    rng = random.Random(5)
+    rows = [("large", 100) for _ in range(1000)] + [("tiny", 20) for _ in range(5)]
+    rows += [(f"site{i}", rng.randrange(1, 60)) for i in range(60) for _ in range(rng.randrange(1, 20))]
+    docs = spark.createDataFrame([(i, " ".join(["w"] * n), s) for i, (s, n) in enumerate(rows)],
+                                 "doc_id long, text string, source string")
+    taken, target, longest = defaultdict(int), {}, defaultdict(int)
+    for r in mix_sources(docs).collect():
+        source = rows[r["doc_id"]][0]
+        taken[source] += r["taken"]
+        target[source] = r["target"]
+        longest[source] = max(longest[source], r["size"])
+    assert target["tiny"] == taken["tiny"] == 200
+    for source in set(target) - {"large"}:
+        assert abs(taken[source] - target[source]) <= longest[source] / 2 + 1e-6, source
+    assert abs(taken["large"] - target["large"]) <= 4 * longest["large"] / 2
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
