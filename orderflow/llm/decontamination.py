@@ -2,9 +2,10 @@
 
 Texts are turned into templates: numbers, names inside a sentence and units of measure become
 typed placeholders. Windows of template words are joined by hash between the benchmark and the
-documents. A run of matching windows counts only if its placeholders are filled consistently:
-one value of the item always stands for one value of the document, and the other way round.
-That finds an item whose figures were changed without taking every text of the same form.
+documents. Windows that match word for word always count. Others count only if their
+placeholders are filled consistently: throughout an aligned run of windows, each of their item
+values stands for one value of the document. That finds an item whose figures were changed
+without taking every text of the same form.
 """
 
 from __future__ import annotations
@@ -90,13 +91,15 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .withColumn("shift", F.col("at") - F.col("item_at")))
     found = written(found.select("doc_id", "item_id", "shift", "item_at", "slots", "item_slots"), "matches")
     run = ["doc_id", "item_id", "shift"]
-    filled = (found.select(*run, F.explode(F.arrays_zip("item_slots", "slots")).alias("s")).distinct()
-              .groupBy(*run).agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("s.item_slots").alias("a"),
-                                 F.countDistinct("s.slots").alias("b"),
-                                 F.max(F.col("s.item_slots") != F.col("s.slots")).alias("changed")))
-    return (found.join(filled, run, "left").where("pairs IS NULL OR (pairs = a AND pairs = b)")
+    pairs = found.select(*run, F.explode(F.arrays_zip("item_slots", "slots")).alias("s"))
+    torn = (pairs.groupBy(*run, F.col("s.item_slots").alias("value"))
+            .agg(F.min("s.slots").alias("least"), F.max("s.slots").alias("most")).where("least != most")
+            .groupBy(*run).agg(F.collect_set("value").alias("torn")))
+    verbatim = F.col("slots") == F.col("item_slots")
+    consistent = F.col("torn").isNull() | ~F.arrays_overlap("item_slots", "torn")
+    return (found.join(torn, run, "left").groupBy("doc_id", "item_id", "item_at")
+            .agg(F.max(verbatim | consistent).alias("counts"), F.min(~verbatim).alias("changed"))
             .groupBy("doc_id", "item_id")
-            .agg(F.countDistinct("item_at").alias("matched_windows"),
-                 F.min(F.coalesce("changed", F.lit(False))).alias("changed"))
+            .agg(F.count_if("counts").alias("matched_windows"), F.max("changed").alias("changed"))
             .join(sizes, "item_id").where(F.col("matched_windows") >= CONTAINED * F.col("item_windows"))
             .select("doc_id", "item_id", "matched_windows", "item_windows", "changed"))

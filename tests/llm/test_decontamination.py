@@ -26,6 +26,19 @@ def test_finds_copies_and_changed_figures_only(spark):
         (0, 1): False, (1, 1): True, (7, 1): False, (8, 1): False}
 
 
+def test_one_edited_figure_drops_only_its_own_windows(spark):
+    sums = ("A farmer puts 3 red apples into the first basket and 5 green apples into the second one, "
+            "so how many apples are there in all when evening comes")
+    texts = [ITEM.replace("the 40", "the 99"), sums.replace("3", "4").replace("5", "4"), sums]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, ITEM), (2, sums)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r for r in contaminated_documents(docs, items).collect()}
+    assert {k: r["changed"] for k, r in got.items()} == {(0, 1): True, (1, 2): True, (2, 2): False}
+    # Eight windows hold the edited figure; one of them has too few plain words to be searched.
+    assert got[0, 1]["matched_windows"] == got[0, 1]["item_windows"] - 7
+    assert got[1, 2]["matched_windows"] == got[1, 2]["item_windows"]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
