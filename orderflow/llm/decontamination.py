@@ -6,6 +6,9 @@ documents. Windows that match word for word always count. Others count only if t
 placeholders are filled consistently: throughout an aligned run of windows, each of their item
 values stands for one value of the document. That finds an item whose figures were changed
 without taking every text of the same form.
+
+Items too short for a window, or with too few plain words in each, are matched as a whole: a
+document contains them if all their words follow each other in it.
 """
 
 from __future__ import annotations
@@ -39,11 +42,16 @@ def template(words: F.Column) -> F.Column:
                        .when(F.ascii(w).between(48, 57), _NUMBER).when(w.isin(UNITS), _UNIT).otherwise(w))
 
 
-def _windows(words: str) -> F.Column:
-    """(at, h) for each window: its place and the hash of its template."""
-    places = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
-    return F.when(F.size(words) >= WINDOW_WORDS, F.transform(places, lambda i: F.struct(
-        i.alias("at"), F.xxhash64(F.slice(words, i, F.lit(WINDOW_WORDS))).alias("h"))))
+def bare_words(text: F.Column) -> F.Column:
+    """The words of a text in lower case, numbers without separators."""
+    return F.filter(F.transform(template_words(text), lambda w: F.replace(w, F.lit("@"), F.lit(""))), lambda w: w != "")
+
+
+def _windows(words: str, length: int = WINDOW_WORDS) -> F.Column:
+    """(at, h) for each window of ``length`` words: its place and the hash of its words."""
+    places = F.sequence(F.lit(1), F.size(words) - (length - 1))
+    return F.when(F.size(words) >= length, F.transform(places, lambda i: F.struct(
+        i.alias("at"), F.xxhash64(F.slice(words, i, F.lit(length))).alias("h"))))
 
 
 def _slots(words: str, kinds: str, at: F.Column) -> F.Column:
@@ -53,21 +61,52 @@ def _slots(words: str, kinds: str, at: F.Column) -> F.Column:
     return F.transform(F.filter(pairs, lambda p: p["k"].isin(_NAME, _NUMBER, _UNIT)), lambda p: p["w"])
 
 
+def _line(words: str) -> F.Column:
+    return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+
+def whole_items(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """(doc_id, item_id): documents in which all words of an item (item_id, words) follow each other.
+
+    Documents are searched for the hashes of the items' first words, ``WINDOW_WORDS`` at most,
+    and those with a match are compared in full.
+    """
+    head = F.least(F.size("words"), F.lit(WINDOW_WORDS))
+    items = written(items.where(head > 0).select("item_id", _line("words").alias("line"), head.alias("length"),
+                                                 F.xxhash64(F.slice("words", F.lit(1), head)).alias("h")), "whole-items")
+    lengths = sorted(r["length"] for r in items.select("length").distinct().collect())
+    if not lengths:
+        return items.select(F.lit(None).cast("long").alias("doc_id"), "item_id")
+    words = texts.select("doc_id", bare_words(F.col("text")).alias("words"))
+    starts = F.flatten(F.array_compact(F.array(*(_windows("words", n) for n in lengths))))
+    likely = written(words.select("doc_id", F.explode(F.array_distinct(F.transform(starts, lambda w: w["h"]))).alias("h"))
+                     .join(checked_broadcast(items.select("h", "item_id")), "h")
+                     .select("doc_id", "item_id").distinct(), "likely-whole")
+    lines = (join_ids(texts, written(likely.select("doc_id").distinct(), "whole-ids"), "doc_id")
+             .withColumn("words", bare_words(F.col("text"))).select("doc_id", _line("words").alias("text_line")))
+    return (lines.join(likely, "doc_id").join(items.select("item_id", "line"), "item_id")
+            .where(F.contains("text_line", F.col("line"))).select("doc_id", "item_id").distinct())
+
+
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and benchmark item that it contains.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text. matched_windows of the
     item's item_windows occur in the document, at least ``CONTAINED`` of them; ``changed``
     says that a number, name or unit differs. Items of fewer than ``WINDOW_WORDS`` words, or
-    without a window of ``PLAIN_WORDS`` plain words, cannot be told from common phrases and
-    are never reported. NULL and empty texts contain nothing; rows that repeat an id count as one.
+    without a window of ``PLAIN_WORDS`` plain words, have one window, the whole item, and are
+    found only as exact copies, however common their words are. NULL and empty texts contain
+    nothing; rows that repeat an id count as one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    items = (benchmark.where("item_id IS NOT NULL").select("item_id", template_words(F.col("text")).alias("words"))
-             .withColumn("kinds", template(F.col("words"))).select("*", F.explode(_windows("kinds")).alias("w")))
-    plain = F.size(F.filter(F.slice("kinds", F.col("w.at"), F.lit(WINDOW_WORDS)),
-                            lambda k: ~k.isin(_NAME, _NUMBER, _UNIT)))
-    items = written(items.where(plain >= PLAIN_WORDS).select(
+    plain = lambda w: F.size(F.filter(F.slice("kinds", w["at"], F.lit(WINDOW_WORDS)),
+                                      lambda k: ~k.isin(_NAME, _NUMBER, _UNIT)))
+    parsed = (benchmark.where("item_id IS NOT NULL").select("item_id", "text", template_words(F.col("text")).alias("words"))
+              .withColumn("kinds", template(F.col("words")))
+              .withColumn("windows", F.filter(_windows("kinds"), lambda w: plain(w) >= PLAIN_WORDS)))
+    whole = whole_items(texts, parsed.where("windows IS NULL OR size(windows) = 0")
+                        .select("item_id", bare_words(F.col("text")).alias("words")))
+    items = written(parsed.select("item_id", "words", "kinds", F.explode("windows").alias("w")).select(
         "item_id", F.col("w.at").alias("item_at"), F.col("w.h").alias("h"),
         _slots("words", "kinds", F.col("w.at")).alias("item_slots")), "item-windows")
     wanted = checked_broadcast(written(items.select("h").distinct(), "item-hashes"))
@@ -97,9 +136,12 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .groupBy(*run).agg(F.collect_set("value").alias("torn")))
     verbatim = F.col("slots") == F.col("item_slots")
     consistent = F.col("torn").isNull() | ~F.arrays_overlap("item_slots", "torn")
-    return (found.join(torn, run, "left").groupBy("doc_id", "item_id", "item_at")
-            .agg(F.max(verbatim | consistent).alias("counts"), F.min(~verbatim).alias("changed"))
-            .groupBy("doc_id", "item_id")
-            .agg(F.count_if("counts").alias("matched_windows"), F.max("changed").alias("changed"))
-            .join(sizes, "item_id").where(F.col("matched_windows") >= CONTAINED * F.col("item_windows"))
-            .select("doc_id", "item_id", "matched_windows", "item_windows", "changed"))
+    partly = (found.join(torn, run, "left").groupBy("doc_id", "item_id", "item_at")
+              .agg(F.max(verbatim | consistent).alias("counts"), F.min(~verbatim).alias("changed"))
+              .groupBy("doc_id", "item_id")
+              .agg(F.count_if("counts").alias("matched_windows"), F.max("changed").alias("changed"))
+              .join(sizes, "item_id").where(F.col("matched_windows") >= CONTAINED * F.col("item_windows"))
+              .select("doc_id", "item_id", "matched_windows", "item_windows", "changed"))
+    copied = whole.select("doc_id", "item_id", F.lit(1).cast("long").alias("matched_windows"),
+                          F.lit(1).cast("long").alias("item_windows"), F.lit(False).alias("changed"))
+    return partly.unionByName(copied)

@@ -39,6 +39,16 @@ def test_one_edited_figure_drops_only_its_own_windows(spark):
     assert got[1, 2]["matched_windows"] == got[1, 2]["item_windows"]
 
 
+def test_short_and_dense_items_are_found_as_exact_copies(spark):
+    short, dense = "Who painted the old bridge?", "12 km + 7 km = 19 km, 1,200 kg - 200 kg = 1000 kg"
+    texts = [f"Quiz: {short.lower()} Nobody knows.", f"Sums\n{dense}.", dense.replace("= 1000", "= 900"),
+             "who painted the old bridges", "they who painted the old", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, short), (2, dense), (3, ITEM), (4, ""), (5, None)], "item_id long, text string")
+    got = [tuple(r) for r in contaminated_documents(docs, items).collect()]
+    assert sorted(got) == [(0, 1, 1, 1, False), (1, 2, 1, 1, False)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, ITEM)], "doc_id long, text string")
     items = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
