@@ -2,7 +2,9 @@
 
 Very common words hold no content but stand everywhere in running text, so they serve as
 anchors: the content words that follow each one form a chain, and a document's distinct
-chains are its signatures. Headers, menus and reordered sentences change few of them. The
+chains are its signatures. Where no anchor comes for long, as in tables and other languages,
+further chains start at words chosen by their hash, so every word counts wherever it stands.
+Headers, menus and reordered sentences change few of the chains. The
 fingerprint holds the number of signatures and the ``KEPT`` smallest of their hashes, which
 is a fair sample of the set at any length and the whole set when it is small.
 """
@@ -22,19 +24,26 @@ ANCHORS = ("a an and are at by for from in is it of on or that the this to was w
            "au dans des du elle est et la le les par pour que qui une "
            "al con del el en las los no por se su un y "
            "das den der die ein für ich im ist mit nicht und von zu").split()
+# Words that a chain has at least, unless an anchor or the end comes earlier.
 CHAIN_WORDS = 3
+# After those, one in so many different words starts the next chain.
+START_EVERY = 4
 KEPT = 64
 # Sets whose sizes differ by more than this factor share little and are not compared.
 LENGTH_FACTOR = 16
 GROUP_ROWS = 2000
 _KNOTS = 256
+# Marks in place of an anchor and before a word that may start a chain.
+_CUT, _START = "\u0001", "\u0002"
+_CHAIN = rf"(?<![^ ])[^ {_CUT}]++(?: [^ {_CUT}]++){{{CHAIN_WORDS - 1}}}[^{_CUT}{_START}]*+"
 
 
 def signatures(text: F.Column) -> F.Column:
     """The distinct chain hashes of a text; its beginning counts as an anchor as well."""
-    words = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
-    runs = F.split(F.regexp_replace(words, " (?:" + "|".join(ANCHORS) + ") ", "\u0001"), "\u0001")
-    chains = F.transform(runs, lambda run: F.substring_index(F.trim(F.replace(run, F.lit("  "), F.lit(" "))), " ", CHAIN_WORDS))
+    marked = F.transform(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: F.when(w.isin(*ANCHORS), _CUT)
+                         .when(F.hash(w) % START_EVERY == 0, F.concat(F.lit(_START), w)).otherwise(w))
+    cut = F.regexp_replace(F.array_join(marked, " "), _CHAIN, "$0" + _CUT)
+    chains = F.transform(F.split(F.translate(cut, _START, ""), _CUT), lambda chain: F.trim(chain))
     return F.array_distinct(F.transform(F.filter(chains, lambda chain: chain != ""), lambda chain: F.hash(chain)))
 
 

@@ -47,6 +47,20 @@ def test_likeness_is_close_to_jaccard(spark):
         assert r["n"] == pytest.approx(r["exact"], abs=0.15)
 
 
+def test_text_without_anchors_counts_to_its_end(spark):
+    rng = random.Random(3)
+    words = lambda n: [f"слово{rng.randrange(10**6)}" for _ in range(n)]
+    start, one, two = words(10), words(300), words(300)
+    edited = [*one[:200], "другое", *one[201:]]
+    rows = [(" ".join(start + one), " ".join(start + other)) for other in (two, edited, words(5) + one)]
+    rows.append(("x " * 100_000, "x " * 99_999))
+    own, other = spots.sketch(F.col("a")), spots.sketch(F.col("b"))
+    got = spark.createDataFrame(rows, "a string, b string").select(
+        (spots.fingerprint(own) == spots.fingerprint(other)).alias("same"), spots.likeness(own, other).alias("n")).collect()
+    assert not any(r["same"] for r in got[:3])
+    assert got[0]["n"] < 0.1 and 0.85 < got[1]["n"] < 1 and 0.85 < got[2]["n"] < 1
+
+
 def test_single_repeated_and_no_documents(spark):
     schema = "doc_id long, text string"
     one = spots.fingerprint_documents(spark.createDataFrame([(5, "abcd")], schema)).first()
