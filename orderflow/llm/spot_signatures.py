@@ -6,7 +6,8 @@ chains are its signatures. Where no anchor comes for long, as in tables and othe
 further chains start at words chosen by their hash, so every word counts wherever it stands.
 Headers, menus and reordered sentences change few of the chains. The
 fingerprint holds the number of signatures and the ``KEPT`` smallest of their hashes, which
-is a fair sample of the set at any length and the whole set when it is small.
+is a fair sample of the set at any length and the whole set when it is small. How alike two
+texts are is worked out from all their signatures.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ CHAIN_WORDS = 3
 # After those, one in so many different words starts the next chain.
 START_EVERY = 4
 KEPT = 64
-# Sets whose sizes differ by more than this factor share little and are not compared.
-LENGTH_FACTOR = 16
 GROUP_ROWS = 2000
 _KNOTS = 256
 # Marks in place of an anchor and before a word that may start a chain.
@@ -48,10 +47,10 @@ def signatures(text: F.Column) -> F.Column:
 
 
 def sketch(text: F.Column) -> F.Column:
-    """(size, least): the number of signatures of a text and its ``KEPT`` smallest, in order."""
+    """(size, least, every): the number of signatures of a text, its ``KEPT`` smallest, in order, and all."""
     found = signatures(F.coalesce(text, F.lit("")))
     return F.transform(F.array(found), lambda s: F.struct(
-        F.size(s).alias("size"), F.slice(F.array_sort(s), 1, KEPT).alias("least")))[0]
+        F.size(s).alias("size"), F.slice(F.array_sort(s), 1, KEPT).alias("least"), s.alias("every")))[0]
 
 
 def fingerprint(made: F.Column) -> F.Column:
@@ -61,16 +60,9 @@ def fingerprint(made: F.Column) -> F.Column:
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
-    """Jaccard similarity of two sketches' sets, estimated from the smallest hashes of both.
-
-    Exact for sets of at most ``KEPT`` signatures. Two empty sets are alike (1), and sets
-    whose sizes differ more than ``LENGTH_FACTOR`` times count as unlike (0).
-    """
-    together = F.slice(F.array_sort(F.array_union(a["least"], b["least"])), 1, KEPT)
-    shared = F.size(F.array_intersect(F.array_intersect(a["least"], b["least"]), together))
-    apart = F.greatest(a["size"], b["size"]) > LENGTH_FACTOR * F.least(a["size"], b["size"])
-    return (F.when((a["size"] == 0) & (b["size"] == 0), 1.0).when(apart, 0.0)
-            .otherwise(shared / F.greatest(F.size(together), F.lit(1))))
+    """Jaccard similarity of two sketches' full sets of signatures. Two empty sets are alike (1)."""
+    shared = F.size(F.array_intersect(a["every"], b["every"]))
+    return F.when((a["size"] == 0) & (b["size"] == 0), 1.0).otherwise(shared / F.greatest(a["size"] + b["size"] - shared, F.lit(1)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:
@@ -114,7 +106,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 
     ``docs`` needs doc_id and text; a NULL text counts as empty. The edited text has its last
     half replaced by the beginning of the next document by descending doc_id. near_edited and
-    near_next are the likeness of the fingerprint to the edited text's and the next document's.
+    near_next are the likeness of the text to the edited one and to the next document's.
     """
     rows = with_next_text(docs).withColumn("n_chars", F.length("text"))
     half = F.floor(F.col("n_chars") / 2).cast("int")

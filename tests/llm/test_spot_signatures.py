@@ -47,6 +47,14 @@ def test_likeness_is_close_to_jaccard(spark):
         assert r["n"] == pytest.approx(r["exact"], abs=0.15)
 
 
+def test_likeness_is_exact_for_long_texts(spark):
+    text = lambda numbers: " ".join(f"the a{i} b{i}" for i in numbers)
+    rows = [(1 - share / 2000, text(range(2000)), text(range(share, 2000))) for share in (1, 7, 1000, 1960)]
+    df = spark.createDataFrame(rows, "exact double, a string, b string")
+    for r in df.select("exact", spots.likeness(spots.sketch(F.col("a")), spots.sketch(F.col("b"))).alias("n")).collect():
+        assert r["n"] == pytest.approx(r["exact"], abs=1e-9)
+
+
 def test_text_without_anchors_counts_to_its_end(spark):
     rng = random.Random(3)
     words = lambda n: [f"слово{rng.randrange(10**6)}" for _ in range(n)]
