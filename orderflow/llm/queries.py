@@ -6,12 +6,14 @@ Each function takes the session and the folder and reads whole tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.llm import (
     chat_format,
     decontamination,
     near_duplicates,
     personal_data,
+    repeated_lines,
     repeated_passages,
     sharding,
     source_mix,
@@ -85,3 +87,9 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint and its likeness to an edited and to another document."""
     return spot_signatures.fingerprint_documents(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines each document loses because an earlier document has them, and a checksum of the rest."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

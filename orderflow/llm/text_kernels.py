@@ -1,7 +1,7 @@
 """Vectorised text kernels for use inside Spark tasks: word and shingle hashes of Arrow strings.
 
 Words are runs of characters other than ASCII white space, compared after lower-casing
-A-Z. Hashes depend on nothing but the word, so every task and every run agrees.
+A-Z unless stated. Hashes depend on nothing but the word, so every task and every run agrees.
 """
 
 from __future__ import annotations
@@ -53,8 +53,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hashes, bounds): text i has the words ``hashes[bounds[i]:bounds[i + 1]]``, in order."""
+def word_hashes(texts: pa.Array, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes, bounds): text i has the words ``hashes[bounds[i]:bounds[i + 1]]``, in order.
+
+    ``fold`` hashes A-Z as a-z.
+    """
     data, offsets = text_bytes(texts)
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~_SPACE[data]
@@ -72,7 +75,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     powers = np.full(int(place.max()) + 1, _ODD, np.uint64)
     powers[0] = 1
     powers = np.cumprod(powers, dtype=np.uint64)
-    parts = _BYTE_VALUES[_LOWER[tail]] * powers[place] * live
+    parts = _BYTE_VALUES[_LOWER[tail] if fold else tail] * powers[place] * live
     return mix(np.add.reduceat(parts, starts - first)), bounds
 
 
