@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timeutil import ntz_literal, run_label, utc_literal
-from orderflow.operators import (activity, documents, error_context as error_contexts, events, integrity,
-                                 level_model, linkage, logs, lookups, normalize, reports, retention, volume)
+from orderflow.operators import (activity, dependencies, documents, error_context as error_contexts, events, integrity,
+                                 level_model, linkage, logs, lookups, normalize, reports, retention, summaries, volume)
 from orderflow.plans import external, layout, migration, publishing, snapshots, user_load
 from orderflow.plans import tables as table_plans
-from orderflow.session import use_utc, work_path
+from orderflow.session import pin_settings, work_path
 from orderflow.sources import relational
-from orderflow.sources.catalog import Tables, path_exists, read_optional, read_stored, read_table, table_path
+from orderflow.sources.catalog import Tables, path_exists, read_optional, read_stored, read_table, table_path, write_whole
 from orderflow.sources.topic import read_topic, read_topic_stream
-from orderflow.streaming import ingest
+from orderflow.streaming import ingest, silence
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ RANGE_HI = "2024-12-31 00:00:00"
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> Tables:
-    use_utc(spark)
+    pin_settings(spark)
     return Tables(spark, tables_dir)
 
 
@@ -91,19 +91,26 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Lookups ---------------------------------------------------------------------
 
-def user_by_name(spark: SparkSession, tables_dir: str, name: str | None = None) -> DataFrame:
+def _users(spark: SparkSession, tables_dir: str, layout_dir: str | None) -> DataFrame:
+    """The users table, or with the output folder of ``write_clustered_orders`` its users, where
+    lookups by name and by e-mail skip most files."""
+    users = _tables(spark, tables_dir).shop_users
+    return users if layout_dir is None else spark.read.parquet(f"{layout_dir}/users")
+
+
+def user_by_name(spark: SparkSession, tables_dir: str, name: str | None = None,
+                 layout_dir: str | None = None) -> DataFrame:
     """Default name: that of user 1."""
-    t = _tables(spark, tables_dir)
-    users = t.shop_users
+    users = _users(spark, tables_dir, layout_dir)
     if name is None:
         name = lookups.first_value(users, "name", "user_id", 1)
     return lookups.user_by_name(users, name)
 
 
-def user_by_email(spark: SparkSession, tables_dir: str, email: str | None = None) -> DataFrame:
+def user_by_email(spark: SparkSession, tables_dir: str, email: str | None = None,
+                  layout_dir: str | None = None) -> DataFrame:
     """Default email: that of user 1."""
-    t = _tables(spark, tables_dir)
-    users = t.shop_users
+    users = _users(spark, tables_dir, layout_dir)
     if email is None:
         email = lookups.first_value(users, "email", "user_id", 1)
     return lookups.user_by_email(users, email)
@@ -209,6 +216,11 @@ def flat_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize.price_history(_tables(spark, tables_dir).flat_orders)
 
 
+def flat_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the flat table determine which others, to derive its normal form."""
+    return dependencies.dependencies(_tables(spark, tables_dir).flat_orders)
+
+
 def _working_copy(spark: SparkSession, tables_dir: str, name: str, target: str | None) -> str:
     """The table to append to; by default a fresh copy, so the source stays untouched."""
     if target is None:
@@ -248,8 +260,8 @@ def migrate_flat_orders(spark: SparkSession, tables_dir: str, out_dir: str | Non
     out_dir = out_dir or work_path(spark, "migrated")
     paths = [f"{out_dir}/{name}" for name in table_plans.RELATIONAL]
     for name, path in zip(table_plans.RELATIONAL, paths):
-        if not path_exists(spark, f"{path}/_SUCCESS"):
-            read_table(spark, tables_dir, name).write.parquet(path)
+        if not path_exists(spark, path):
+            write_whole(read_table(spark, tables_dir, name), path)
     users, products, orders = paths
     return migration.migrate_flat_orders(_tables(spark, tables_dir).flat_orders, users, products, orders,
                                          f"{out_dir}/order_moves")
@@ -258,7 +270,7 @@ def migrate_flat_orders(spark: SparkSession, tables_dir: str, out_dir: str | Non
 # Event topic -----------------------------------------------------------------
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    pin_settings(spark)
     return read_topic(spark, table_path(tables_dir, "event_messages"))
 
 
@@ -344,6 +356,17 @@ def event_volume_anomalies(spark: SparkSession, tables_dir: str, history_hours:
                                    threshold)
 
 
+def rolling_activity(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Active users and delivery delay of the 30 days up to each day, from stored hourly summaries.
+
+    Without ``store_dir``, the topic is first summarised into a fresh store.
+    """
+    if store_dir is None:
+        store_dir = work_path(spark, "hourly-summaries")
+        summaries.add_summaries(_records(spark, tables_dir), store_dir, "first")
+    return summaries.rolling_activity(summaries.read_summaries(spark, store_dir))
+
+
 def user_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return activity.user_activity(t.shop_users, t.shop_orders, t.shop_products,
@@ -445,7 +468,7 @@ def _stream_dirs(spark: SparkSession, name: str, base: str | None) -> tuple[str,
 
 
 def _record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    use_utc(spark)
+    pin_settings(spark)
     return read_topic_stream(spark, table_path(tables_dir, "event_messages"))
 
 
@@ -491,6 +514,13 @@ def load_search_index(spark: SparkSession, tables_dir: str, index: external.Stor
     return index.read(spark, external.INDEX_DOCUMENT)
 
 
+def silent_event_types(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
+    """One alert per time that an event type stopped arriving for over six hours, from the live stream."""
+    data, checkpoint = _stream_dirs(spark, "silent-types", base_dir)
+    ingest.run_to_end(silence.start_silence_watch(_record_stream(spark, tables_dir), data, checkpoint))
+    return silence.raised_alerts(spark, data)
+
+
 def event_activity_stream(spark: SparkSession, tables_dir: str, base_dir: str | None = None) -> DataFrame:
     """Hourly counts by type as the live stream emits them (closed hours only)."""
     data, checkpoint = _stream_dirs(spark, "event-activity", base_dir)
@@ -514,7 +544,7 @@ def user_sessions_from_stream(spark: SparkSession, tables_dir: str, gap_minutes:
 
 def extract_table(spark: SparkSession, tables_dir: str, table: str = "shop_orders") -> DataFrame:
     """A whole relational table, every row and column, read in parallel with its declared schema."""
-    use_utc(spark)
+    pin_settings(spark)
     return relational.extract_files(spark, table_path(tables_dir, table), table)
 
 
@@ -561,7 +591,7 @@ def _sources(spark: SparkSession, tables_dir: str, names) -> dict[str, DataFrame
 def snapshot_tables(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
                     root: str | None = None) -> DataFrame:
     """Copy, verify and label the three relational tables; return the manifest."""
-    use_utc(spark)
+    pin_settings(spark)
     root = root or work_path(spark, "snapshots")
     return snapshots.take_snapshot(spark, _sources(spark, tables_dir, RELATIONAL), root,
                                    run_label(run_time), "tables")
@@ -570,7 +600,7 @@ def snapshot_tables(spark: SparkSession, tables_dir: str, run_time: str = RUN_TI
 def snapshot_collections(spark: SparkSession, tables_dir: str, run_time: str = RUN_TIME,
                          root: str | None = None) -> DataFrame:
     """Copy, verify and label the two document collections (missing ones count as empty)."""
-    use_utc(spark)
+    pin_settings(spark)
     root = root or work_path(spark, "snapshots")
     return snapshots.take_snapshot(spark, _sources(spark, tables_dir, COLLECTIONS), root,
                                    run_label(run_time), "collections")
@@ -582,7 +612,7 @@ def verify_snapshot(spark: SparkSession, tables_dir: str, run_time: str = RUN_TI
 
     With no ``root``, first takes both snapshots into a fresh folder.
     """
-    use_utc(spark)
+    pin_settings(spark)
     label = run_label(run_time)
     if root is None:
         root = work_path(spark, "snapshots")
@@ -605,9 +635,9 @@ def load_document_store(spark: SparkSession, tables_dir: str, run_id: str = "202
     """
     store = store or external.Store(work_path(spark, "document-store"))
     users = _tables(spark, tables_dir).shop_users
-    if users.isEmpty():
-        return spark.createDataFrame([], external.USER_DOCUMENT).withColumnRenamed("_id", "doc_id")
     external.load_user_documents(users, store, run_id)
+    if not store.exists(spark):
+        return spark.createDataFrame([], external.USER_DOCUMENT).withColumnRenamed("_id", "doc_id")
     return store.read(spark, external.USER_DOCUMENT).withColumnRenamed("_id", "doc_id")
 
 
@@ -633,7 +663,7 @@ def snapshot_then_etl(spark: SparkSession, tables_dir: str, run_time: str = RUN_
     completed snapshots and reruns the load, which replaces that run's documents. With
     ``collection_path``, the collection copied is the one there, as it is before the load.
     """
-    use_utc(spark)
+    pin_settings(spark)
     label = run_label(run_time)
     root = root or work_path(spark, "snapshots")
     report = []

@@ -20,6 +20,7 @@ from orderflow.functions.events import event_fields, rejected_records, valid_rec
 from orderflow.functions.text import rewrite_email_domain, upper_name
 from orderflow.operators.documents import row_digest
 from orderflow.operators.events import DECODED_EVENTS_SQL
+from orderflow.sources.catalog import path_exists
 
 USER_DOCUMENT = "_id string, user_id bigint, name string, email string, unique_code string"
 INDEX_DOCUMENT = ("doc_id string, user_id bigint, event_type string, message string, event_time timestamp, "
@@ -46,6 +47,10 @@ class Store:
         else:
             writer.mode("overwrite").save(f"{self.path}/part={part}")
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether anything was ever stored; a connector's target is taken to be there."""
+        return self.path is None or path_exists(spark, self.path)
+
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """All documents the store holds."""
         names = T.StructType.fromDDL(schema).fieldNames()

@@ -5,8 +5,9 @@ column and sorted within each file, so every file covers a narrow, disjoint
 range of that column and its min/max statistics let a filtered scan skip the
 other files. Orders get a DATE column ``order_day`` beside ``order_date``,
 because Parquet statistics on a TIMESTAMP_NTZ column do not prune files while a
-DATE column does. E-mail lookups cannot share the users' sort order, so the
-users' files carry a Bloom filter on ``email``.
+DATE column does. Users are looked up by name and by e-mail, so their files follow
+a Z-order curve over both: of n files, a lookup on either column reads about the
+square root of n.
 """
 
 from __future__ import annotations
@@ -39,16 +40,50 @@ def clustered(df: DataFrame, *cols: str, num_files: int | None = None) -> DataFr
     return df.repartitionByRange(num_files, *cols).sortWithinPartitions(*cols)
 
 
+def range_bounds(df: DataFrame, column: str, ranges: int) -> list:
+    """Values that cut ``column`` into at most ``ranges`` ranges of about as many rows each."""
+    dealt = df.where(F.col(column).isNotNull()).select(column).repartitionByRange(ranges, column)
+    return sorted(r["low"] for r in dealt.groupBy(F.spark_partition_id()).agg(F.min(column).alias("low")).collect())[1:]
+
+
+def range_rank(column: str, bounds: list) -> F.Column:
+    """How many of the sorted ``bounds`` the column has reached (NULL: 0), by binary search."""
+    def search(low: int, high: int) -> F.Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(F.col(column) >= F.lit(bounds[middle]), search(middle + 1, high)).otherwise(search(low, middle))
+
+    return search(0, len(bounds))
+
+
+def zordered(df: DataFrame, *cols: str, key: str, num_files: int | None = None) -> DataFrame:
+    """Files that are narrow in every one of ``cols``: ordered by the interleaved bits of their range ranks.
+
+    Rows of the same ranks are ordered by ``cols`` and ``key``, so values that many rows share are
+    still split into files of even size.
+    """
+    num_files = num_files or file_count(df)
+    bits = -(-(num_files - 1).bit_length() // len(cols))
+    ranks = [range_rank(c, range_bounds(df, c, 2**bits)) for c in cols]
+    place = F.lit(0)
+    for bit in range(bits):
+        for i, rank in enumerate(ranks):
+            place = place + F.shiftleft(F.shiftright(rank, bit).bitwiseAND(1), bit * len(cols) + i)
+    order = ["_place", *cols, key]
+    return (df.withColumn("_place", place).repartitionByRange(num_files, *order)
+            .sortWithinPartitions(*order).drop("_place"))
+
+
 def write_clustered(orders: DataFrame, users: DataFrame, products: DataFrame, out_dir: str,
                     num_files: int | None = None) -> dict[str, str]:
-    """Write orders by date, users by name and products by product name; every row kept."""
+    """Write orders by date, users by name and e-mail and products by product name; every row kept."""
     paths = {t: f"{out_dir.rstrip('/')}/{t}" for t in ("orders", "users", "products")}
     (clustered(orders.withColumn("order_day", F.to_date("order_date")),
                "order_day", "order_date", "order_id", num_files=num_files)
      .write.mode("errorifexists").parquet(paths["orders"]))
-    (clustered(users, "name", "user_id", num_files=num_files)
-     .write.mode("errorifexists").option("parquet.bloom.filter.enabled#email", "true")
-     .parquet(paths["users"]))
+    (zordered(users, "name", "email", key="user_id", num_files=num_files)
+     .write.mode("errorifexists").parquet(paths["users"]))
     (clustered(products, "product_name", "product_id", num_files=num_files)
      .write.mode("errorifexists").parquet(paths["products"]))
     return paths
@@ -85,12 +120,7 @@ def audit_lookup(df: DataFrame, lookup: str, table_name: str, column: str, lo, h
 def audit_layout(spark: SparkSession, paths: dict[str, str], user_name, product_name,
                  user_email, day_lo, day_hi) -> DataFrame:
     """Per lookup and file: rows, min/max of the lookup column, whether min/max statistics
-    force a read, and the rows that match.
-
-    E-mail lookups cannot share the users' sort order; their files carry a Bloom
-    filter instead, which min/max cannot show, so ``matching_rows`` is the
-    measure of what such a lookup needs.
-    """
+    force a read, and the rows that match."""
     users = spark.read.parquet(paths["users"])
     products = spark.read.parquet(paths["products"])
     orders = spark.read.parquet(paths["orders"])

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderflow.sources.catalog import move, path_exists, write_whole
+
 MANIFEST_SCHEMA = T.StructType([
     T.StructField("label", T.StringType()),
     T.StructField("table_name", T.StringType()),
@@ -29,7 +31,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("verified", T.BooleanType()),
 ])
 # Times to the microsecond, as they are stored; Spark's default text stops at milliseconds.
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
                 "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -42,15 +44,20 @@ class SnapshotNotVerifiedError(RuntimeError):
 
 
 def _fingerprint_columns(columns: list[str]) -> list[F.Column]:
-    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), _EXACT_TIMES)
+    text = F.to_json(F.struct(*[F.col(f"`{c}`") for c in columns]), EXACT_TIMES)
     total = lambda h: F.coalesce(F.sum(h.cast("decimal(38,0)")), F.lit(0)).cast("string")
     return [F.count(F.lit(1)).alias("n"), total(F.xxhash64(text)).alias("a"),
             total(F.xxhash64(F.concat(text, F.lit("#")))).alias("b")]
 
 
-def _checksum(row: dict) -> tuple[int, str]:
+def checksum(n: int, a: int, b: int) -> tuple[int, str]:
+    """(row count, checksum) from a table's row count and the sums of both hashes of its rows."""
     low = 2**64 - 1
-    return int(row["n"]), f"{row['n']}:{int(row['a']) & low:016x}{int(row['b']) & low:016x}"
+    return n, f"{n}:{a & low:016x}{b & low:016x}"
+
+
+def _checksum(row: dict) -> tuple[int, str]:
+    return checksum(int(row["n"]), int(row["a"]), int(row["b"]))
 
 
 def fingerprint(df: DataFrame) -> tuple[int, str]:
@@ -58,7 +65,7 @@ def fingerprint(df: DataFrame) -> tuple[int, str]:
     return _checksum(df.agg(*_fingerprint_columns(df.columns)).first().asDict())
 
 
-def _same_schema(a: DataFrame, b: DataFrame) -> bool:
+def same_schema(a: DataFrame, b: DataFrame) -> bool:
     return [(f.name, f.dataType) for f in a.schema] == [(f.name, f.dataType) for f in b.schema]
 
 
@@ -99,7 +106,7 @@ def take_snapshot(spark: SparkSession, sources: dict[str, DataFrame], root: str,
         df.observe(seen, *_fingerprint_columns(df.columns)).write.mode("errorifexists").parquet(target)
         copy = spark.read.parquet(target)
         n_copy, sum_copy = fingerprint(copy)
-        if not _same_schema(df, copy) or _checksum(seen.get) != (n_copy, sum_copy):
+        if not same_schema(df, copy) or _checksum(seen.get) != (n_copy, sum_copy):
             raise SnapshotNotVerifiedError(f"copy of {name} at {target} does not match its source")
         rows.append((label, name, n_copy, len(copy.columns), sum_copy, True))
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
@@ -118,9 +125,8 @@ def read_snapshot(spark: SparkSession, root: str, label: str, group: str, name:
 def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataFrame:
     """Exact multiset comparison on all columns (NULL equal to NULL), as one row."""
     cols = source.columns
-    same_schema = [(f.name, f.dataType) for f in source.schema] == \
-        [(f.name, f.dataType) for f in copy.schema]
-    if not same_schema:
+    alike = same_schema(source, copy)
+    if not alike:
         copy = copy.select(*[F.col(c) for c in cols if c in copy.columns])
     tagged = (source.select(*cols, F.lit(1).alias("_s"), F.lit(0).alias("_c"))
               .unionByName(copy.select("*", F.lit(0).alias("_s"), F.lit(1).alias("_c")),
@@ -135,7 +141,7 @@ def compare_tables(source: DataFrame, copy: DataFrame, table_name: str) -> DataF
         .cast("bigint").alias("extra_rows"),
     ).select(F.lit(table_name).alias("table_name"), "source_rows", "snapshot_rows",
              "missing_rows", "extra_rows",
-             (F.lit(same_schema) & (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
+             (F.lit(alike) & (F.col("missing_rows") == 0) & (F.col("extra_rows") == 0))
              .alias("equal"))
 
 
@@ -144,9 +150,8 @@ def restore_snapshot(spark: SparkSession, root: str, label: str, stores: dict[st
     """Bring stores back to a labelled snapshot; one row per table tells what that changes.
 
     ``stores`` maps each snapshot group to its tables as they are now. The restored tables are
-    written to new folders ``<target>/<table>.parquet`` and take over once jobs are pointed at
-    ``target``, so neither the snapshot nor a present table is touched and a restore that breaks
-    off does no harm. Every copy is checked against its manifest before anything is written:
+    written to new folders ``<target>/<table>.parquet``, and ``switch_over`` puts them to use, so a
+    restore that breaks off does no harm. A repeated restore keeps the tables that are already whole. Every copy is checked against its manifest before anything is written:
     ``FileNotFoundError`` if a group has no complete snapshot, ``SnapshotNotVerifiedError`` if a
     copy is damaged or a table is not in the snapshot. Rows match on all columns, NULL equal to NULL.
     """
@@ -166,9 +171,10 @@ def restore_snapshot(spark: SparkSession, root: str, label: str, stores: dict[st
     reports = []
     for name, now in ((n, df) for tables in stores.values() for n, df in tables.items()):
         path = f"{target.rstrip('/')}/{name}.parquet"
-        copies[name].write.mode("errorifexists").parquet(path)
+        if not path_exists(spark, path):
+            write_whole(copies[name], path)
         restored = spark.read.parquet(path)
-        same = _same_schema(copies[name], restored) and fingerprint(restored) == sums[name]
+        same = same_schema(copies[name], restored) and fingerprint(restored) == sums[name]
         reports.append(compare_tables(now, restored, name).select(
             "table_name", F.col("source_rows").alias("rows_before"), F.col("snapshot_rows").alias("rows_after"),
             F.col("missing_rows").alias("removed_rows"), F.col("extra_rows").alias("added_rows"),
@@ -176,6 +182,21 @@ def restore_snapshot(spark: SparkSession, root: str, label: str, stores: dict[st
     return reduce(DataFrame.unionByName, reports)
 
 
+def switch_over(spark: SparkSession, restored: str, stores: str, names: list[str]) -> None:
+    """Put restored tables in the place of those in use, which stay beside them under another name.
+
+    Both folders hold ``<table>.parquet``. Tables are switched by renaming; a switch that broke off is
+    completed by the next call.
+    """
+    for name in names:
+        fresh, used = f"{restored.rstrip('/')}/{name}.parquet", f"{stores.rstrip('/')}/{name}.parquet"
+        if not path_exists(spark, fresh):
+            continue
+        if path_exists(spark, used):
+            move(spark, used, f"{used}.replaced-{uuid.uuid4().hex}")
+        move(spark, fresh, used)
+
+
 # Reference SQL (DuckDB): an untouched snapshot of the five stores equals its sources.
 VERIFY_SNAPSHOT_SQL = """
 SELECT t AS table_name, n AS source_rows, n AS snapshot_rows, CAST(0 AS BIGINT) AS missing_rows,

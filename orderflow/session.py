@@ -11,6 +11,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The setting that names the state store of streams.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 # Settings the jobs are written for. Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when it is measured to be small) and
 # splits skewed shuffle partitions; UTC keeps every date and hour the same on
@@ -29,8 +31,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Streaming state (de-duplication keys, hourly counts) on local disk, not the heap.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -45,9 +46,16 @@ def build_session(app_name: str = "orderflow", master: str | None = None,
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, as every job's dates and hours assume."""
+def pin_settings(spark: SparkSession) -> None:
+    """Set what results depend on: UTC for every date and hour, and JSON objects that name a field
+    twice, of which the last value counts."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams started from now on in RocksDB on disk, not on the heap."""
+    spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
 
 
 def checkpoint_dir(spark: SparkSession) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderflow import schemas
@@ -14,11 +16,11 @@ def table_path(tables_dir: str, name: str) -> str:
 # Tasks to deal a topic's records to before they are decoded. Unset, the scan's own tasks decode
 # them, which is right for files of many row groups. Set it where a topic lies in a few files that
 # cannot be split; the records are then shuffled once.
-DECODE_TASKS_SETTING = "orderflow.topic.decodeTasks"
+DECODE_TASKS_SETTING = "spark.orderflow.topic.decodeTasks"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` dealt evenly to as many tasks as ``orderflow.topic.decodeTasks`` asks for, if it is set.
+    """``df`` dealt evenly to as many tasks as ``spark.orderflow.topic.decodeTasks`` asks for, if it is set.
 
     Column pruning still reaches the scan. Catalyst pushes plain filters below the repartition,
     so work meant to run spread out must not be a filter (see ``functions.events.valid_records``).
@@ -55,6 +57,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder; fails if ``target`` exists."""
+    jvm = spark.sparkContext._jvm
+    old, new = jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(target)
+    fs = old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(new) or not fs.rename(old, new):
+        raise FileExistsError(f"cannot move {source} to {target}")
+
+
+def write_whole(df: DataFrame, path: str) -> None:
+    """Write a table that appears under ``path`` only once it is complete, so a write that broke off can be repeated."""
+    attempt = f"{path}.attempt-{uuid.uuid4().hex}"
+    df.write.parquet(attempt)
+    move(df.sparkSession, attempt, path)
+
+
 def read_optional(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a table that may not exist yet; a missing table reads as empty."""
     path = table_path(tables_dir, name)

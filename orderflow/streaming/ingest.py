@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.functions.events import decode_records, event_fields, valid_records
 from orderflow.functions.timeutil import utc_date, utc_hour_start
 from orderflow.operators.events import with_users
+from orderflow.session import keep_state_on_disk
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +135,7 @@ def start_dedupe(records: DataFrame, out_dir: str, checkpoint: str,
     (a collision is not a practical concern), spread over the shuffle
     partitions and kept in a disk-backed (RocksDB) state store off the heap.
     """
+    keep_state_on_disk(records.sparkSession)
     dec = valid_records(records).withColumn("_digest", F.unhex(F.sha2(F.col("value"), 256)))
     distinct = (dec.dropDuplicates(["_digest"])
                 .select("value", *event_fields()).drop("event_seconds"))
@@ -160,6 +162,7 @@ def start_hourly_activity(records: DataFrame, out_dir: str, checkpoint: str,
     ahead of the broker is still counted in its own hour: the hour that the watermark closes
     and the event's own hour are both kept, and an hour is complete once all rows before it are.
     """
+    keep_state_on_disk(records.sparkSession)
     dec = (valid_records(records)
            .select(*event_fields(), F.col("timestamp").alias("broker_time"))
            .where(F.col("event_time").isNotNull()))

@@ -143,3 +143,15 @@ def test_event_times_far_from_now(spark):
     records = spark.createDataFrame(rows, "value binary, name string").withColumn("timestamp", F.current_timestamp())
     got = decode_records(records).select("name", "valid", F.unix_micros("event_time").alias("t")).collect()
     assert {r["name"]: r["t"] for r in got} == values and all(r["valid"] for r in got)
+
+
+def test_the_last_of_repeated_fields_counts(spark, out_dir):
+    from orderflow.schemas import TABLES
+    from orderflow import jobs
+
+    value = b'{"user_id": 1, "event_type": "a", "user_id": 2}'
+    row = ("user_events", 0, 0, dt.datetime(2024, 1, 1), 0, None, value)
+    spark.createDataFrame([row], TABLES["event_messages"]).write.parquet(f"{out_dir}/event_messages.parquet")
+    spark.conf.unset("spark.sql.variant.allowDuplicateKeys")
+    assert [r["user_id"] for r in jobs.decode_events(spark, out_dir).collect()] == [2]
+    assert [r["user_id"] for r in jobs.ingest_event_stream(spark, out_dir).collect()] == [2]

@@ -36,6 +36,14 @@ def test_no_users_write_nothing(spark, out_dir):
     assert not Path(out_dir, "store").exists()
 
 
+def test_a_load_without_users_returns_earlier_documents(spark, out_dir):
+    store = Store(f"{out_dir}/store")
+    spark.createDataFrame([], USERS).write.parquet(f"{out_dir}/empty/shop_users.parquet")
+    assert jobs.load_document_store(spark, f"{out_dir}/empty", store=store).count() == 0
+    load_user_documents(spark.createDataFrame([(1, "a", "b")], USERS), store, "r1")
+    assert jobs.load_document_store(spark, f"{out_dir}/empty", store=store).count() == 1
+
+
 def test_a_restarted_index_load_repeats_nothing(spark, odd, out_dir):
     index, rejects = Store(f"{out_dir}/index"), Store(f"{out_dir}/rejects", "parquet")
     first = jobs.load_search_index(spark, odd, index, rejects, f"{out_dir}/ckpt").count()
@@ -55,6 +63,14 @@ def test_a_repeated_migration_adds_nothing(spark, odd, out_dir):
     assert before[2] == read_table(spark, odd, "shop_orders").count() + len(moves)
 
 
+def test_a_migration_that_broke_off_in_its_first_copy_can_be_repeated(spark, odd, out_dir):
+    # What a copy leaves behind that was stopped: an attempt without its table.
+    read_table(spark, odd, "shop_users").limit(3).write.parquet(f"{out_dir}/shop_users.parquet.attempt-1")
+    (Path(out_dir) / "shop_users.attempt-2").mkdir()
+    expected = jobs.migrate_flat_orders(spark, odd).collect()
+    assert sorted(jobs.migrate_flat_orders(spark, odd, out_dir).collect()) == sorted(expected)
+
+
 def test_patterns_ignore_numbers_spacing_and_unicode_form(spark):
     t = dt.datetime(2024, 1, 1)
     rows = [("a", 1, t, "error ", "café 12  ms"), ("b", 1, t, "INFO", " café 7\nms "), ("c", 2, None, None, "Café 1 ms"),

@@ -75,7 +75,7 @@ def test_clustered_layout_lets_lookups_skip_files(spark, sf001, out_dir):
     per_lookup = {r.lookup: (r.files, r.must_read) for r in audit.groupBy("lookup").agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.col("must_read").cast("int")).alias("must_read")).collect()}
-    for lookup in ("user_by_name", "product_by_name", "orders_between"):
+    for lookup in ("user_by_name", "user_by_email", "product_by_name", "orders_between"):
         files, must_read = per_lookup[lookup]
         assert 1 <= must_read < files / 2
     rows = spark.read.parquet(f"{out_dir}/orders").count()
@@ -191,3 +191,32 @@ def test_restore_brings_back_lost_rows_and_refuses_a_damaged_snapshot(spark, out
     with pytest.raises(snapshots.SnapshotNotVerifiedError):
         snapshots.restore_snapshot(spark, f"{out_dir}/root", "monday", {"tables": {"users": now}}, f"{out_dir}/third")
     assert not os.path.exists(f"{out_dir}/third")
+
+
+def test_restored_stores_take_over_also_after_a_break(spark, out_dir):
+    old, new = (spark.createDataFrame([(n,)], "n long") for n in (1, 2))
+    for name in ("a", "b", "c"):
+        old.write.parquet(f"{out_dir}/stores/{name}.parquet")
+    snapshots.take_snapshot(spark, {"a": new, "b": new, "c": new}, f"{out_dir}/root", "monday", "g")
+    stores = {"g": {n: spark.read.parquet(f"{out_dir}/stores/{n}.parquet") for n in ("a", "b", "c")}}
+    # As if an earlier restore had broken off while it wrote, and its switch after one table and a half.
+    new.write.parquet(f"{out_dir}/target/a.parquet.attempt-1")
+    for _ in range(2):
+        restored = snapshots.restore_snapshot(spark, f"{out_dir}/root", "monday", stores, f"{out_dir}/target")
+        assert all(r["restored"] for r in restored.collect())
+    snapshots.switch_over(spark, f"{out_dir}/target", f"{out_dir}/stores", ["a"])
+    os.rename(f"{out_dir}/stores/b.parquet", f"{out_dir}/stores/b.parquet.replaced-1")
+    for _ in range(2):
+        snapshots.switch_over(spark, f"{out_dir}/target", f"{out_dir}/stores", ["a", "b", "c"])
+        assert [spark.read.parquet(f"{out_dir}/stores/{n}.parquet").first()["n"] for n in ("a", "b", "c")] == [2, 2, 2]
+
+
+def test_user_layout_splits_a_value_that_most_rows_share(spark, out_dir):
+    from orderflow.plans import layout
+
+    users = spark.range(4000).selectExpr("id AS user_id", "IF(id % 3 = 0, NULL, concat('n', id)) AS name",
+                                         "IF(id % 2 = 0, 'same@example.com', concat(id, '@x')) AS email")
+    layout.zordered(users, "name", "email", key="user_id", num_files=16).write.parquet(f"{out_dir}/users")
+    found = spark.read.parquet(f"{out_dir}/users")
+    sizes = [r["count"] for r in found.groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 500 and sorted(found.collect()) == sorted(users.collect())

@@ -102,3 +102,12 @@ def test_batch_counts_add_up_after_a_restart(spark, odd, out_dir):
     assert spark.read.parquet(counts).select("batch").distinct().count() == len(parts)
     totals = ingest.total_counts(spark, counts).agg(F.sum("received"), F.sum(F.col("indexed") + F.col("rejected")))
     assert set(totals.first()) == {read_topic(spark, topic).count()}
+
+
+def test_stateful_streams_keep_their_state_on_disk(spark, odd, out_dir):
+    from orderflow.session import STATE_STORE
+
+    spark.conf.unset(STATE_STORE)
+    topic = read_topic_stream(spark, os.path.join(odd, "event_messages.parquet"))
+    query = ingest.run_to_end(ingest.start_dedupe(topic, f"{out_dir}/data", f"{out_dir}/checkpoint"))
+    assert "rocksdb" in str(query.recentProgress).lower()
