@@ -71,10 +71,10 @@ def format_conversations(conversations: DataFrame) -> DataFrame:
     turn = F.struct(_turn().alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
     parts = (join_ids(named, kept, "conv_id")
-             .groupBy("conv_id", F.floor(_turn() / BLOCK_TURNS).alias("part"))
+             .groupBy("conv_id", F.greatest(F.floor(_turn() / BLOCK_TURNS), F.lit(0)).alias("part"))
              .agg(F.sort_array(F.collect_set(turn)).alias("turns")))
     rendered = F.transform("turns", lambda t: F.concat(
         F.lit("<|im_start|>"), F.replace(t["role"], F.lit("<|"), F.lit("< |")), F.lit("\n"),
         F.replace(t["text"], F.lit("<|"), F.lit("< |")), F.lit("<|im_end|>\n")))
-    return parts.select("conv_id", F.greatest("part", F.lit(0)).alias("part"), F.size("turns").alias("n_turns"),
+    return parts.select("conv_id", "part", F.size("turns").alias("n_turns"),
                         F.array_join(rendered, "").alias("text"))

@@ -5,7 +5,9 @@ typed placeholders. Windows of template words are joined by hash between the ben
 documents. Windows that match word for word always count. Others count only if their
 placeholders are filled consistently: throughout an aligned run of windows, each of their item
 values stands for one value of the document. That finds an item whose figures were changed
-without taking every text of the same form.
+without taking every text of the same form. Names are told by their capital, so items are also looked for
+with their names as plain words, as copies in all capitals or in lower case have them. In scripts
+without spaces every character counts as a word.
 
 Items too short for a window, or with too few plain words in each, are matched as a whole: a
 document contains them if all their words follow each other in it.
@@ -26,6 +28,7 @@ PLAIN_WORDS = 5
 CONTAINED = 0.3
 UNITS = ("km cm mm kg mg g lb lbs oz ml km/h mph hours hour minutes minute seconds second days day weeks week "
          "months month years year meters metres miles feet inches dollars euros cents percent").split()
+_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*+"
 _NAME, _NUMBER, _UNIT = "@name", "@number", "@unit"
 
 
@@ -33,6 +36,7 @@ def template_words(text: F.Column) -> F.Column:
     """The words of a text in lower case; a capitalised word inside a sentence keeps a mark."""
     joined = F.regexp_replace(F.coalesce(text, F.lit("")), r"(?<=[0-9])[.,](?=[0-9])", "")
     marked = F.regexp_replace(joined, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", "@")
+    marked = F.regexp_replace(marked, _UNSPACED, " $0 ")
     return F.filter(F.split(F.lower(marked), r"[^\p{L}\p{N}@]+"), lambda w: w != "")
 
 
@@ -106,7 +110,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
               .withColumn("windows", F.filter(_windows("kinds"), lambda w: plain(w) >= PLAIN_WORDS)))
     whole = whole_items(texts, parsed.where("windows IS NULL OR size(windows) = 0")
                         .select("item_id", bare_words(F.col("text")).alias("words")))
-    items = written(parsed.select("item_id", "words", "kinds", F.explode("windows").alias("w")).select(
+    unnamed = (parsed.withColumn("words", F.transform("words", lambda w: F.ltrim(w, F.lit("@"))))
+               .withColumn("kinds", template(F.col("words"))).withColumn("places", F.transform("windows", lambda w: w["at"]))
+               .withColumn("windows", F.filter(F.array_except(_windows("kinds"), "windows"),
+                                               lambda w: F.array_contains("places", w["at"]))).drop("places"))
+    items = written(parsed.unionByName(unnamed).select("item_id", "words", "kinds", F.explode("windows").alias("w")).select(
         "item_id", F.col("w.at").alias("item_at"), F.col("w.h").alias("h"),
         _slots("words", "kinds", F.col("w.at")).alias("item_slots")), "item-windows")
     wanted = checked_broadcast(written(items.select("h").distinct(), "item-hashes"))
@@ -116,9 +124,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     hits = written(searched.select("doc_id", F.explode(_windows("kinds")).alias("w"))
                    .select("doc_id", F.col("w.h").alias("h")).join(wanted, "h", "left_semi")
                    .groupBy("doc_id", "h").agg(F.count(F.lit(1)).alias("times")), "hits")
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("item_windows"))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("item_at").alias("item_windows"))
     likely = (hits.join(items.select("h", "item_id", "item_at"), "h").groupBy("doc_id", "item_id")
-              .agg(F.count(F.lit(1)).alias("n")).join(sizes, "item_id")
+              .agg(F.countDistinct("item_at").alias("n")).join(sizes, "item_id")
               .where(F.col("n") >= CONTAINED * F.col("item_windows")).select("doc_id", "item_id"))
     likely = written(likely, "likely")
     found = (join_ids(texts, written(likely.select("doc_id").distinct(), "ids"), "doc_id")

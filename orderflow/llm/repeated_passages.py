@@ -53,6 +53,7 @@ def snippets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
     head = _eights(data)
     grams = mix(head[:len(data) - GRAM + 1] * np.uint64(0x9E3779B97F4A7C15) + head[8:len(data) - GRAM + 9])
+    grams[grams == 0] = 1  # 0 stands for no anchor
     least = (grams & ~_LOW) | np.arange(len(grams), dtype=np.uint64)
     span, width = LENGTH - GRAM + 1, 1
     while 2 * width <= span:

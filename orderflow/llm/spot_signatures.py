@@ -5,9 +5,8 @@ anchors: the content words that follow each one form a chain, and a document's d
 chains are its signatures. Where no anchor comes for long, as in tables and other languages,
 further chains start at words chosen by their hash, so every word counts wherever it stands.
 Headers, menus and reordered sentences change few of the chains. The
-fingerprint holds the number of signatures and the ``KEPT`` smallest of their hashes, which
-is a fair sample of the set at any length and the whole set when it is small. How alike two
-texts are is worked out from all their signatures.
+fingerprint lists the hashes of all signatures in order, so two fingerprints are equal only if
+all signatures are, and how alike two texts are follows from their fingerprints.
 """
 
 from __future__ import annotations
@@ -29,7 +28,6 @@ ANCHORS = ("a an and are at by for from in is it of on or that the this to was w
 CHAIN_WORDS = 3
 # After those, one in so many different words starts the next chain.
 START_EVERY = 4
-KEPT = 64
 GROUP_ROWS = 2000
 _KNOTS = 256
 # Marks in place of an anchor and before a word that may start a chain.
@@ -47,22 +45,19 @@ def signatures(text: F.Column) -> F.Column:
 
 
 def sketch(text: F.Column) -> F.Column:
-    """(size, least, every): the number of signatures of a text, its ``KEPT`` smallest, in order, and all."""
-    found = signatures(F.coalesce(text, F.lit("")))
-    return F.transform(F.array(found), lambda s: F.struct(
-        F.size(s).alias("size"), F.slice(F.array_sort(s), 1, KEPT).alias("least"), s.alias("every")))[0]
+    """The signatures of a text, in order (NULL: none)."""
+    return F.array_sort(signatures(F.coalesce(text, F.lit(""))))
 
 
 def fingerprint(made: F.Column) -> F.Column:
-    """A sketch as text: the size and the hashes, eight hexadecimal digits each."""
-    digits = F.transform(made["least"], lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0"))
-    return F.concat(made["size"].cast("string"), F.lit(":"), F.array_join(digits, ""))
+    """A sketch as text: its hashes, eight hexadecimal digits each."""
+    return F.array_join(F.transform(made, lambda h: F.lpad(F.lower(F.hex(h.bitwiseAND(F.lit(0xFFFFFFFF)))), 8, "0")), "")
 
 
 def likeness(a: F.Column, b: F.Column) -> F.Column:
-    """Jaccard similarity of two sketches' full sets of signatures. Two empty sets are alike (1)."""
-    shared = F.size(F.array_intersect(a["every"], b["every"]))
-    return F.when((a["size"] == 0) & (b["size"] == 0), 1.0).otherwise(shared / F.greatest(a["size"] + b["size"] - shared, F.lit(1)))
+    """Jaccard similarity of two sketches. Two empty ones are alike (1)."""
+    shared, sizes = F.size(F.array_intersect(a, b)), F.size(a) + F.size(b)
+    return F.when(sizes == 0, 1.0).otherwise(shared / F.greatest(sizes - shared, F.lit(1)))
 
 
 def with_next_text(docs: DataFrame) -> DataFrame:

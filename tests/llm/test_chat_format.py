@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from orderflow.llm.chat_format import format_conversations
 
 
@@ -29,6 +31,23 @@ def test_long_conversations_span_parts(spark):
         (1, 0, 256), (1, 1, 256), (1, 2, 188), (4, 0, 256), (4, 1, 44)]
 
 
+def test_missing_turn_numbers_come_first_in_the_same_part(spark):
+    rows = [(1, 0, "user", "b"), (1, None, "system", "a"), (1, 1, "user", "c")]
+    got = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert [tuple(r) for r in got] == [(1, 0, 3, "<|im_start|>system\na<|im_end|>\n<|im_start|>user\nb<|im_end|>\n"
+                                                 "<|im_start|>user\nc<|im_end|>\n")]
+
+
+def test_same_as_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    logs = {c: [(rng.choice("ua"), rng.choice("xy")) for _ in range(rng.randrange(1, 6))] for c in range(120)}
+    rows = [(c, i, *turn) for c, turns in logs.items() for i, turn in enumerate(turns)]
+    got = format_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string").repartition(3))
+    kept = {c for c, t in logs.items() if not any(
+        o[:len(t)] == t and (len(o) > len(t) or other < c) for other, o in logs.items() if other != c)}
+    assert {r["conv_id"] for r in got.collect()} == kept
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
     assert format_conversations(empty).count() == 0

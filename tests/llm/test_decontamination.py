@@ -22,8 +22,20 @@ def test_finds_copies_and_changed_figures_only(spark):
     items = spark.createDataFrame([(1, ITEM), (2, "too short to tell"), (3, None), (4, noise(40)), (None, ITEM)],
                                   "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]): r["changed"] for r in contaminated_documents(docs, items).collect()}
-    assert {k: v for k, v in got.items() if k[0] not in (None, 6)} == {
-        (0, 1): False, (1, 1): True, (7, 1): False, (8, 1): False}
+    assert {k: v for k, v in got.items() if k[0] is not None} == {
+        (0, 1): False, (1, 1): True, (6, 1): False, (7, 1): False, (8, 1): False}
+
+
+def test_copies_in_any_letter_case_and_script(spark):
+    names = ("Last year Anna Lindt met Boris Kahn in Oslo, and then Carla Diaz went with Anna to Rome by night train while "
+             "old Boris stayed at home with Emil for the whole long winter")
+    chinese = "\u4e00\u4e2a\u5de5\u4eba\u6bcf\u5929\u5728\u5de5\u5382\u91cc\u505a\u5341\u4e8c\u5f20\u6728\u684c\u5b50\u5e76\u4e14\u5356\u6389\u4e09\u5f20"
+    texts = [f"so {names.lower()} it was", names.upper(), f"\u4eca\u5929\u6211\u4eec\u8bf4{chinese}\u7136\u540e\u56de\u5bb6\u3002", names,
+             names.replace("Anna", "Greta").replace("Boris", "Pavel").replace("Rome", "Bonn"), chinese[:7]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, names), (2, chinese)], "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]): r["changed"] for r in contaminated_documents(docs, items).collect()}
+    assert got == {(0, 1): False, (1, 1): False, (2, 2): False, (3, 1): False, (4, 1): True}
 
 
 def test_one_edited_figure_drops_only_its_own_windows(spark):

@@ -55,6 +55,12 @@ def test_removed_bytes_match_brute_force(spark):
     _check(spark, rows, 7)
 
 
+def test_runs_of_nul_bytes_repeat_as_well(spark):
+    rows = [(1, "first " + "\0" * 80), (2, "\0" * 80 + " second"), (3, "third\0" + "\0" * 55)]
+    _check(spark, rows, 1)
+    _check(spark, rows, 3)
+
+
 def test_an_anchor_may_run_over_many_shards(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:

@@ -69,6 +69,13 @@ def test_text_without_anchors_counts_to_its_end(spark):
     assert got[0]["n"] < 0.1 and 0.85 < got[1]["n"] < 1 and 0.85 < got[2]["n"] < 1
 
 
+def test_one_changed_phrase_changes_the_fingerprint(spark):
+    text = lambda other: " ".join(f"the a{i} b{i}" if i != other else "the other phrase" for i in range(2000))
+    rows = spark.createDataFrame([(text(i),) for i in (-1, *range(0, 2000, 100))], "a string")
+    prints = [r[0] for r in rows.select(spots.fingerprint(spots.sketch(F.col("a")))).collect()]
+    assert len(set(prints)) == len(prints) and {len(p) for p in prints} == {16000}
+
+
 def test_single_repeated_and_no_documents(spark):
     schema = "doc_id long, text string"
     one = spots.fingerprint_documents(spark.createDataFrame([(5, "abcd")], schema)).first()
