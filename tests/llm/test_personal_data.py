@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from orderflow.llm.personal_data import KINDS, find_personal_data
 
@@ -50,5 +51,27 @@ def test_trusted_labels_find_more(spark):
     assert got[0] == "phone:10:25" and got[20] == "phone:7:15" and got[21] == "phone:6:14"
 
 
+def test_words_around_known_numbers_find_others(spark):
+    rng = random.Random(4)
+    filler = lambda: " ".join(rng.choices(["sun", "moon", "tree", "river", "cloud"], k=6))
+    texts = [f"{filler()} please call me on +1 555 010 00{i:02} {filler()} order {10**6 + i} {filler()}" for i in range(20)]
+    texts += ["Just call me on 555 0142 or so", "order 1000099 is late", "nobody saw 5550142 there"]
+    got = {r["doc_id"]: r["spans"] for r in find_personal_data(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [got[i] for i in (20, 21, 22)] == ["phone:16:24", "", ""]
+    assert all(got[i].count("phone") == 1 for i in range(20))
+
+
+def test_time_is_in_proportion_to_the_addresses_of_a_text(spark):
+    def seconds(n):
+        docs = spark.createDataFrame([(1, " ".join(f"a{i}@b.example" for i in range(n)))], "doc_id long, text string")
+        start = time.monotonic()
+        assert find_personal_data(docs).first()["n_email"] == n
+        return time.monotonic() - start
+
+    seconds(100)
+    assert seconds(40_000) < 3 * seconds(20_000) + 5
+
+
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id long, text string")).count() == 0
