@@ -28,7 +28,8 @@ PLAIN_WORDS = 5
 CONTAINED = 0.3
 UNITS = ("km cm mm kg mg g lb lbs oz ml km/h mph hours hour minutes minute seconds second days day weeks week "
          "months month years year meters metres miles feet inches dollars euros cents percent").split()
-_UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]\p{M}*+"
+# Characters of Thai, Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF]"
 _NAME, _NUMBER, _UNIT = "@name", "@number", "@unit"
 
 
