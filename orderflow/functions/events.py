@@ -180,6 +180,25 @@ def rejected_records(records: DataFrame) -> DataFrame:
                      reason)
 
 
+# A whole number as it is written in decimal.
+_DECIMAL = r"^(0|-?[1-9][0-9]*)$"
+
+
+def named_users(records: DataFrame) -> DataFrame:
+    """The records as they are, with the users they name: ``key_user`` and ``value_user``.
+
+    A key names a user by its id in decimal. A value does if it is one JSON object whose user_id
+    is an integer or such a text, even if the record is no valid event for other reasons.
+    """
+    df = _parsed(records)
+    checks = _validity_checks(F.col("_text"), F.col("payload"))
+    is_object = _is_valid({name: checks[name] for name in ("null_value", "invalid_utf8", "not_json", "not_object")})
+    whole = F.coalesce(_field_kind(F.col("payload"), "user_id"), F.lit("ABSENT")).rlike("INT$|^STRING$")
+    number = lambda text: F.when(text.rlike(_DECIMAL), text.try_cast("bigint"))
+    return df.select(*records.columns, number(F.col("key").cast("string")).alias("key_user"),
+                     F.when(is_object & whole, number(_get(F.col("payload"), "user_id", "string"))).alias("value_user"))
+
+
 def encode_event(user_id: Column, event_type: Column, message: Column,
                  event_time: Column) -> Column:
     """One JSON message with exactly the four event fields; NULLs are written as null.

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.timeutil import ntz_literal, run_label, utc_literal
-from orderflow.operators import (activity, dependencies, documents, error_context as error_contexts, events, integrity,
-                                 level_model, linkage, logs, lookups, normalize, reports, retention, summaries, volume)
+from orderflow.operators import (activity, dependencies, documents, error_context as error_contexts,
+                                 error_paths as paths_before_errors, events, integrity, level_model, linkage, logs, lookups,
+                                 normalize, recommendations, reports, retention, summaries, volume)
 from orderflow.plans import external, layout, migration, publishing, snapshots, user_load
 from orderflow.plans import tables as table_plans
 from orderflow.session import pin_settings, work_path
@@ -89,6 +90,11 @@ def monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.monthly_sales(t.shop_orders, t.shop_products)
 
 
+def product_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return recommendations.product_recommendations(t.shop_orders, t.shop_products, k)
+
+
 # Lookups ---------------------------------------------------------------------
 
 def _users(spark: SparkSession, tables_dir: str, layout_dir: str | None) -> DataFrame:
@@ -383,6 +389,12 @@ def error_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return error_contexts.error_context(_tables(spark, tables_dir).app_logs, _records(spark, tables_dir))
 
 
+def error_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sequences of user actions that at least 1% of all paths to an error share."""
+    pin_settings(spark)
+    return paths_before_errors.error_paths(_records(spark, tables_dir))
+
+
 # Application logs ------------------------------------------------------------
 
 def log_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
