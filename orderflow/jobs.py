@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.timeutil import ntz_literal, run_label, utc_literal
 from orderflow.operators import (activity, dependencies, documents, error_context as error_contexts,
                                  error_paths as paths_before_errors, events, integrity, level_model, linkage, logs, lookups,
-                                 normalize, recommendations, reports, retention, summaries, volume)
+                                 normalize, recommendations, reports, retention, similar_names as name_typos, summaries, volume)
 from orderflow.plans import external, layout, migration, publishing, snapshots, user_load
 from orderflow.plans import tables as table_plans
 from orderflow.session import pin_settings, work_path
@@ -429,6 +429,11 @@ def log_level_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Users -----------------------------------------------------------------------
 
+def similar_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User names that are probably one name with a typing mistake."""
+    return name_typos.similar_names(_tables(spark, tables_dir).shop_users)
+
+
 def link_user_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of user ids sharing a normalized e-mail or name, followed transitively."""
     return linkage.link_user_records(_tables(spark, tables_dir).shop_users)
