@@ -39,8 +39,11 @@ def similar_names(users: DataFrame) -> DataFrame:
     """
     names = written(users.select("user_id", normalized_name(F.col("name")).alias("name")).where("name IS NOT NULL")
                     .groupBy("name").agg(F.countDistinct("user_id").alias("n_users")), "names")
-    forms = names.select(F.struct("n_users", "name").alias("side"), F.explode(_without_one(F.col("name"))).alias("form"))
+    # Dealt out again, since the small table of names may lie in a single file.
+    forms = (names.repartition("name")
+             .select(F.struct("n_users", "name").alias("side"), F.explode(_without_one(F.col("name"))).alias("form")))
     a, b = forms.withColumnRenamed("side", "a"), forms.withColumnRenamed("side", "b")
-    return (a.join(b, "form").where("a < b").select("a", "b").distinct()
+    # There are many times more forms than names, which Spark's size estimate misses: it would broadcast them all.
+    return (a.join(b.hint("merge"), "form").where("a < b").select("a", "b").distinct()
             .where(one_typo_apart(F.col("a.name"), F.col("b.name")))
             .select("a.name", F.col("b.name").alias("similar_name"), "a.n_users", F.col("b.n_users").alias("n_similar_users")))

@@ -37,3 +37,8 @@ def test_spelling_that_makes_no_difference(spark):
     got = similar_names(spark.createDataFrame(users, schemas.SHOP_USERS)).collect()
     assert sorted(map(tuple, got)) == [("josé riuz", "josé ruiz", 1, 2), ("x" * 2999, "x" * 3000, 1, 1)]
     assert similar_names(spark.createDataFrame([], schemas.SHOP_USERS)).collect() == []
+
+
+def test_forms_are_not_broadcast(spark):
+    users = spark.createDataFrame([(1, "José Ruiz", None), (2, "José Riuz", None)], schemas.SHOP_USERS)
+    assert "Broadcast" not in similar_names(users)._jdf.queryExecution().executedPlan().toString()
