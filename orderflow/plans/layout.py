@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Target size of one clustered file: large enough for efficient scans, small
-# enough that min/max statistics stay narrow.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Target size of one clustered file: small enough that min/max statistics stay narrow
+# and that one task can sort a file's rows in memory, where they take some ten times the space.
+TARGET_FILE_BYTES = 32 * 1024 * 1024
 
 
 def file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:

@@ -220,3 +220,7 @@ def test_user_layout_splits_a_value_that_most_rows_share(spark, out_dir):
     found = spark.read.parquet(f"{out_dir}/users")
     sizes = [r["count"] for r in found.groupBy("_metadata.file_path").count().collect()]
     assert len(sizes) == 16 and max(sizes) < 500 and sorted(found.collect()) == sorted(users.collect())
+
+
+def test_clustered_files_fit_in_one_tasks_memory(spark):
+    assert layout.file_count(spark.range(20_000_000)) == 5  # 160 MB, which one task would sort otherwise
