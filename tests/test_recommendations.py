@@ -25,8 +25,9 @@ def _expected(orders, products, k):
     return sorted(out)
 
 
+@pytest.mark.parametrize("few", [0, 12, 100])
 @pytest.mark.parametrize("block", [4, 500])
-def test_same_as_exact_fractions(spark, block):
+def test_same_as_exact_fractions(spark, block, few):
     rng = random.Random(3)
     orders = [(i, rng.choice([*range(25), None]), rng.choice([*range(40), None]), None) for i in range(500)]
     # User 99 bought everything, so with small blocks many blocks meet.
@@ -34,7 +35,7 @@ def test_same_as_exact_fractions(spark, block):
     products = [(p, None, None) for p in [*range(35), 7, 50]]
     got = product_recommendations(
         spark.createDataFrame(orders, ORDERS),
-        spark.createDataFrame(products, "product_id long, product_name string, product_price decimal(18,2)"), 6, block=block)
+        spark.createDataFrame(products, "product_id long, product_name string, product_price decimal(18,2)"), 6, block=block, few=few)
     assert sorted(map(tuple, got.collect())) == _expected(orders, {p for p, _, _ in products}, 6)
 
 
