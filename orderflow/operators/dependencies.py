flat_dependencies: count only groups of several rows

Symptom: The search grouped the whole table for nearly every set of columns, and read the counts again for every rule.
Evidence: 422,104 flat orders took 27.5 million rows read, 730 MB of shuffle and 91 CPU seconds; sets with the key order_id were counted too, though every group of theirs is one row.
Fix: A set is grouped once for all its rules and hands on only groups of several rows. Sets that hold a key need no count, and sets with a column that seldom repeats are counted over the rows that repeat it.
Effect: at 1 GB of input CPU 1222 -> 386 s, shuffle 7.54 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 3.77 -> 0.64 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 168 -> 118 MB; at 6 GB of input CPU 4029 -> 1025 s, shuffle 45.04 -> 7.84 GB, spill 0.00 -> 0.00 GB, read 25.73 -> 5.07 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 537 -> 271 MB; with hot keys, at 1 GB of input CPU 1026 -> 395 s, shuffle 6.97 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 0.59 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 168 -> 85 MB.

@@ -1,9 +1,9 @@
 """Which columns of a table determine which others, and how far each rule is broken.
 
-Sets of columns are searched from small to large. Once a set determines a column, every larger
-set does too, so those are known without another look at the table: with a key column, only the
-sets without it are ever counted. A set is counted by grouping, and the counts of a set of columns
-serve every rule between them.
+Sets of columns are searched from small to large. A set is counted by grouping, once for all rules
+between its columns. Only groups of several rows matter for it: a row that is alone in its group is
+alone in the groups of every larger set too. So a set that holds a key is known without another look
+at the table, and sets with a column that seldom repeats are counted over the few rows that repeat it.
 """
 
 from __future__ import annotations
@@ -16,13 +16,26 @@ from pyspark.sql import functions as F
 from orderflow.session import written
 
 
-def _violations(rows: DataFrame, columns: tuple[str, ...], dependents: list[str]) -> dict[str, int]:
-    """For each dependent: rows to remove until the other ``columns`` determine it."""
-    counts = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
-    if len(dependents) > 1:
-        counts = written(counts, "column-counts")
-    return {d: counts.groupBy(*(c for c in columns if c != d)).agg((F.sum("_n") - F.max("_n")).alias("_n"))
-            .agg(F.coalesce(F.sum("_n"), F.lit(0))).first()[0] for d in dependents}
+def _repeated(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """The groups of several rows that agree on ``columns``, with their number of rows ``_n``."""
+    return rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+
+
+def _rows_of(rows: DataFrame, groups: DataFrame, column: str) -> DataFrame:
+    """The rows whose value of ``column`` is in ``groups``."""
+    return rows.alias("r").join(groups.alias("g"), F.col(f"r.{column}").eqNullSafe(F.col(f"g.{column}")), "left_semi")
+
+
+def _surplus(groups: DataFrame, columns: tuple[str, ...],
+             fewer: list[tuple[str, ...]]) -> dict[tuple[str, ...], tuple[int, int]]:
+    """For ``columns`` and each set of ``fewer`` columns: the rows beyond the first in the largest of
+    the ``groups`` that agree on the set, summed up, and the number of such largest groups."""
+    sets = [columns, *fewer]
+    largest = groups.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
+        F.max("_n").alias("_most"), F.grouping_id().alias("_set"))
+    found = {r[0]: (r[1], r[2]) for r in largest.groupBy("_set").agg(F.sum(F.col("_most") - 1), F.count(F.lit(1))).collect()}
+    # grouping_id() has a bit for each column, the first one highest, which is 1 if the set lacks the column.
+    return {s: found.get(int("".join(str(int(c not in s)) for c in columns), 2), (0, 0)) for s in sets}
 
 
 def dependencies(table: DataFrame) -> DataFrame:
@@ -35,18 +48,35 @@ def dependencies(table: DataFrame) -> DataFrame:
     """
     names = table.columns
     rows = written(table.distinct(), "distinct-rows")
+    n_rows = rows.count()
+    # Rows beyond the first of each group, by set of columns: none are left when the set is a key.
+    surplus = {(): max(n_rows - 1, 0), tuple(names): 0}
+    # The rows to count for sets with a column, and their number, where most rows have a value of their own.
+    repeating: dict[str, tuple[int, DataFrame]] = {}
     broken: dict[tuple[tuple[str, ...], str], int] = {}
-    for name in names:
-        broken[(), name] = _violations(rows, (name,), [name])[name]
-    for size in range(1, len(names)):
-        for columns in combinations(names, size + 1):
+    for size in range(1, len(names) + 1):
+        for columns in combinations(names, size):
             rules = {d: tuple(c for c in columns if c != d) for d in columns}
-            smaller = {d: [tuple(c for c in left if c != gone) for gone in left] for d, left in rules.items()}
-            holds = {d for d in columns if any(broken[less, d] == 0 for less in smaller[d])}
-            open_rules = [d for d in columns if d not in holds]
-            found = _violations(rows, columns, open_rules) if open_rules else {}
-            for d, left in rules.items():
-                broken[left, d] = found.get(d, 0)
+            if size == len(names) or any(surplus[left] == 0 for left in rules.values()):
+                surplus[columns] = 0
+                broken |= {(left, d): surplus[left] for d, left in rules.items()}
+                continue
+            open_rules = {d: left for d, left in rules.items()
+                          if all(broken[tuple(c for c in left if c != gone), d] for gone in left)}
+            broken |= {(left, d): 0 for d, left in rules.items()}
+            if not open_rules:
+                surplus[columns] = surplus[columns[1:]]
+                continue
+            _, counted = min((repeating[c] for c in columns if c in repeating), key=lambda r: r[0], default=(n_rows, rows))
+            groups = _repeated(counted, columns)
+            if size == 1:
+                groups = written(groups, "repeated-values")
+            found = _surplus(groups, columns, list(open_rules.values()))
+            surplus[columns], n_groups = found[columns]
+            broken |= {(left, d): surplus[left] - found[left][0] for d, left in open_rules.items()}
+            n_repeating = surplus[columns] + n_groups
+            if size == 1 and 0 < n_repeating < n_rows / 2:
+                repeating[columns[0]] = n_repeating, written(_rows_of(rows, groups, columns[0]), "repeating-rows")
     report = [(",".join(left), d, n, all(broken[tuple(c for c in left if c != gone), d] > n for gone in left))
               for (left, d), n in broken.items() if left]
     return table.sparkSession.createDataFrame(report, "determinant string, dependent string, violations bigint, minimal boolean")
