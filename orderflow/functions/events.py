load_search_index: check each record once for both stores

Symptom: Every micro-batch was read and parsed twice, once for the index and once for the rejected records.
Evidence: With 1,818,128 records, the pass for 15,474 rejected records alone took 27 of 83 task seconds; 5.4 million rows were read in all.
Fix: A batch is read and checked once and kept on the executors' disks until both stores have it, as valid_records and rejected_records now also take checked records.
Effect: at 1 GB of input CPU 1040 -> 917 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 8.41 GB, longest task 47 -> 61 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5690 -> 4126 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 44.65 -> 50.87 GB, longest task 81 -> 93 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1040 -> 851 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 8.41 GB, longest task 49 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -142,6 +142,19 @@ EVENT_COLUMNS = ["partition", "offset", "user_id", "event_type", "message",
 REJECT_COLUMNS = ["partition", "offset", "broker_time", "value", "reason"]
 
 
+def checked_records(records: DataFrame) -> DataFrame:
+    """The raw records with what checking them found: ``payload`` if valid, otherwise ``reason``.
+
+    ``valid_records`` and ``rejected_records`` take these like raw records and don't check them
+    again, so who needs both keeps the result and has every record parsed once.
+    """
+    df = _parsed(records)
+    checks = _validity_checks(F.col("_text"), F.col("payload"))
+    return df.withColumn("_valid", _is_valid(checks)).select(
+        *records.columns, F.when(F.col("_valid"), F.col("payload")).alias("payload"),
+        F.when(~F.col("_valid"), _reason(checks)).alias("reason"), "_valid")
+
+
 def valid_records(records: DataFrame) -> DataFrame:
     """The raw records that are valid events, with their parsed ``payload``.
 
@@ -153,6 +166,8 @@ def valid_records(records: DataFrame) -> DataFrame:
     The validity test runs once; callers read fields from ``payload`` with
     ``event_fields``.
     """
+    if "_valid" in records.columns:
+        return records.where("_valid").drop("reason", "_valid")
     df = _parsed(records)
     valid = _is_valid(_validity_checks(F.col("_text"), F.col("payload")))
     return df.select(*records.columns,
@@ -173,6 +188,9 @@ def valid_events(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The records that are not valid events, with their raw bytes and a reason."""
+    if "_valid" in records.columns:
+        return records.where("NOT _valid").select(
+            "partition", "offset", F.col("timestamp").alias("broker_time"), "value", "reason")
     df = _parsed(records)
     checks = _validity_checks(F.col("_text"), F.col("payload"))
     reason = F.explode(F.when(~_is_valid(checks), F.array(_reason(checks)))).alias("reason")

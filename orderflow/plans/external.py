@@ -11,12 +11,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.functions.codes import random_code
-from orderflow.functions.events import event_fields, rejected_records, valid_records
+from orderflow.functions.events import checked_records, event_fields, rejected_records, valid_records
 from orderflow.functions.text import rewrite_email_domain, upper_name
 from orderflow.operators.documents import row_digest
 from orderflow.operators.events import DECODED_EVENTS_SQL
@@ -86,12 +87,17 @@ def start_search_index(records: DataFrame, index: Store, rejects: Store, checkpo
     """Start streaming valid events into ``index`` and the other records, raw, into ``rejects``.
 
     A micro-batch that is delivered again, after a crash or a restart, has the same number and
-    the same records, so it replaces its own documents.
+    the same records, so it replaces its own documents. Its records are read and checked once for
+    both stores, and kept on the executors' disks meanwhile.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
-        index.put(index_documents(batch), str(batch_id))
-        rejects.put(rejected_records(batch), str(batch_id))
+        checked = checked_records(batch.drop("key", "timestamp_type")).persist(StorageLevel.DISK_ONLY)
+        try:
+            index.put(index_documents(checked), str(batch_id))
+            rejects.put(rejected_records(checked), str(batch_id))
+        finally:
+            checked.unpersist()
 
     return (records.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -10,7 +10,7 @@ import pytest
 from orderflow import schemas
 from pyspark.sql import functions as F
 
-from orderflow.functions.events import decode_records
+from orderflow.functions.events import checked_records, decode_records, event_fields, rejected_records, valid_records
 from orderflow.operators import events, logs
 from orderflow.plans import publishing
 
@@ -57,6 +57,15 @@ def test_decode_accepts_exactly_the_valid_records(records):
     assert bad[21].value == VALUES[21] and bad[23].value is None
 
 
+def test_checked_records_give_the_same_events_and_rejects(records):
+    def both(r):
+        return (sorted(map(str, valid_records(r).select("topic", "offset", "value", *event_fields()).collect())),
+                sorted(map(str, rejected_records(r).collect())))
+
+    repeated = records.unionAll(records.where("offset % 2 = 0"))
+    assert both(checked_records(repeated)) == both(repeated)
+
+
 def test_decoded_fields(records):
     ok = {r.offset: r for r in events.decode_events(records).collect()}
     first = ok[0]

@@ -7,6 +7,7 @@ import json
 from pathlib import Path
 
 from orderflow import jobs
+from orderflow.functions import events
 from orderflow.operators.documents import document_history
 from orderflow.operators.error_context import error_context
 from orderflow.operators.logs import log_patterns
@@ -53,6 +54,13 @@ def test_a_restarted_index_load_repeats_nothing(spark, odd, out_dir):
     assert first + spark.read.parquet(f"{out_dir}/rejects").count() == read_table(spark, odd, "event_messages").count()
 
 
+def test_records_are_checked_once_for_the_index_and_the_rejects(spark, odd, monkeypatch):
+    batches, parsed = [], events._parsed
+    monkeypatch.setattr(events, "_parsed", lambda records: batches.append(records) or parsed(records))
+    jobs.load_search_index(spark, odd)
+    assert len(batches) == 1
+
+
 def test_a_repeated_migration_adds_nothing(spark, odd, out_dir):
     def state():
         return [spark.read.parquet(f"{out_dir}/{n}").count() for n in ("shop_users", "shop_products", "shop_orders", "order_moves")]
